@@ -18,6 +18,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _INT_TEXT = r"^[+-]?[0-9]+$"
 
@@ -83,12 +84,12 @@ def _norm_label_py(x: str | None) -> str | None:
     return x.replace('"', "").upper()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _norm_name_udf(s: pd.Series) -> pd.Series:
     return s.map(_norm_name_py, na_action="ignore")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _norm_label_udf(s: pd.Series) -> pd.Series:
     return s.map(_norm_label_py, na_action="ignore")
 

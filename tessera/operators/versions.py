@@ -25,11 +25,20 @@ def with_request_time(records: DataFrame, fetches: DataFrame) -> DataFrame:
     return records.join(small_side(req), "request_id", "left")
 
 
+# Records that tie on update time and request are told apart by their content, so the choice
+# is repeatable; these columns are compared in this order, NULL lowest.
+TIEBREAK = (
+    "codigoClasse", "codigoPdm", "nomePdm", "statusItem", "itemSuspenso", "itemSustentavel",
+    "itemExclusivoUasgCentral", "buscaItemCaracteristica",
+)
+
+
 def _rank():
     return F.struct(
         F.col("dataHoraAtualizacao").alias("t"),
         F.col("requested_at").alias("r"),
         F.col("request_id").alias("i"),
+        *[F.col(c) for c in TIEBREAK],
     )
 
 
@@ -87,6 +96,7 @@ def item_versions(records: DataFrame, fetches: DataFrame) -> DataFrame:
         F.col("dataHoraAtualizacao").asc_nulls_first(),
         F.col("first_requested_at").asc_nulls_first(),
         F.col("first_request_id").asc_nulls_first(),
+        *[F.col(c).asc_nulls_first() for c in TIEBREAK],
     )
     return (
         versions.withColumn("version", F.row_number().over(w).cast("int"))

@@ -381,3 +381,218 @@ def item_review_sample(spark: SparkSession, source: str, rate: float = 0.01, see
         current(spark, source), "codigoItem", "codigoClasse", rate, seed,
         columns=["codigoItem", "codigoClasse", "codigoPdm"],
     )
+
+
+# ---- the same questions in plain SQL over the saved tables ------------------------------------
+# Each statement states, in SQL over the tables item_records and item_fetches, what the job of
+# the same name returns; tests run them in DuckDB and compare.
+
+_CURRENT_SQL = """
+SELECT request_id, codigoItem, codigoPdm, nomePdm, codigoClasse, itemExclusivoUasgCentral,
+       itemSuspenso, itemSustentavel, statusItem, buscaItemCaracteristica, dataHoraAtualizacao
+FROM (
+  SELECT r.*, row_number() OVER (
+           PARTITION BY r.codigoItem
+           ORDER BY r.dataHoraAtualizacao DESC NULLS LAST, f.requested_at DESC NULLS LAST,
+                    r.request_id DESC, r.codigoClasse DESC NULLS LAST, r.codigoPdm DESC NULLS LAST,
+                    r.nomePdm DESC NULLS LAST, r.statusItem DESC NULLS LAST,
+                    r.itemSuspenso DESC NULLS LAST, r.itemSustentavel DESC NULLS LAST,
+                    r.itemExclusivoUasgCentral DESC NULLS LAST,
+                    r.buscaItemCaracteristica DESC NULLS LAST) AS rn
+  FROM item_records r LEFT JOIN item_fetches f ON f.request_id = r.request_id
+  WHERE r.codigoItem IS NOT NULL
+) WHERE rn = 1
+"""
+
+ITEM_CURRENT_SQL = _CURRENT_SQL
+
+_HISTORY_SQL = """
+WITH v AS (
+  SELECT r.codigoItem, r.codigoPdm, r.nomePdm, r.codigoClasse, r.itemExclusivoUasgCentral,
+         r.itemSuspenso, r.itemSustentavel, r.statusItem, r.buscaItemCaracteristica,
+         r.dataHoraAtualizacao, min(f.requested_at) AS first_req, min(r.request_id) AS first_id
+  FROM item_records r LEFT JOIN item_fetches f ON f.request_id = r.request_id
+  WHERE r.codigoItem IS NOT NULL
+  GROUP BY ALL
+), n AS (
+  SELECT *, row_number() OVER w AS version,
+         lead(dataHoraAtualizacao) OVER w AS valid_to,
+         lead(1) OVER w IS NULL AS is_current
+  FROM v
+  WINDOW w AS (PARTITION BY codigoItem
+               ORDER BY dataHoraAtualizacao NULLS FIRST, first_req NULLS FIRST, first_id NULLS FIRST,
+                        codigoClasse NULLS FIRST, codigoPdm NULLS FIRST, nomePdm NULLS FIRST,
+                        statusItem NULLS FIRST, itemSuspenso NULLS FIRST,
+                        itemSustentavel NULLS FIRST, itemExclusivoUasgCentral NULLS FIRST,
+                        buscaItemCaracteristica NULLS FIRST)
+)
+SELECT codigoItem, CAST(version AS INTEGER) AS version, dataHoraAtualizacao AS valid_from,
+       valid_to, statusItem, itemSuspenso, is_current
+FROM n
+"""
+
+ITEM_HISTORY_SQL = _HISTORY_SQL
+
+ITEM_STATUS_CHANGES_SQL = f"""
+WITH h AS ({_HISTORY_SQL}),
+l AS (SELECT *, lag(statusItem) OVER (PARTITION BY codigoItem ORDER BY version) AS from_status FROM h)
+SELECT codigoItem, version, from_status, statusItem AS to_status, valid_from AS changed_at
+FROM l WHERE version > 1 AND from_status IS DISTINCT FROM statusItem
+"""
+
+LATE_ITEM_RECORDS_SQL = """
+WITH k AS (
+  SELECT r.request_id, r.codigoItem, r.dataHoraAtualizacao, f.requested_at
+  FROM item_records r JOIN item_fetches f ON f.request_id = r.request_id
+  WHERE r.codigoItem IS NOT NULL
+), p AS (
+  SELECT codigoItem, request_id, requested_at, max(dataHoraAtualizacao) AS m FROM k GROUP BY ALL
+), s AS (
+  SELECT codigoItem, request_id,
+         max(m) OVER (PARTITION BY codigoItem ORDER BY requested_at, request_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_seen
+  FROM p
+)
+SELECT k.request_id, k.codigoItem, k.dataHoraAtualizacao, s.newest_seen
+FROM k JOIN s ON k.codigoItem = s.codigoItem AND k.request_id = s.request_id
+WHERE k.dataHoraAtualizacao < s.newest_seen
+"""
+
+SUSPENDED_SHARE_BY_CLASS_SQL = f"""
+WITH c AS ({_CURRENT_SQL})
+SELECT codigoClasse, count(*) AS n_items, count(itemSuspenso) AS n_known,
+       count(*) FILTER (WHERE itemSuspenso) AS n_suspended,
+       CASE WHEN count(itemSuspenso) > 0
+            THEN (count(*) FILTER (WHERE itemSuspenso))::DOUBLE / count(itemSuspenso) END
+         AS share_suspended
+FROM c GROUP BY codigoClasse
+"""
+
+TOP_PDMS_PER_CLASS_SQL = f"""
+WITH c AS ({_CURRENT_SQL}),
+n AS (SELECT codigoClasse, codigoPdm, count(*) AS n_items FROM c
+      WHERE codigoClasse IS NOT NULL GROUP BY ALL)
+SELECT * FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY codigoClasse ORDER BY n_items DESC) AS INTEGER) AS pdm_rank
+  FROM n
+) WHERE pdm_rank <= 10
+"""
+
+_ELEMENTS_SQL = f"""
+c AS ({_CURRENT_SQL}),
+e AS (SELECT codigoPdm, codigoItem, unnest(buscaItemCaracteristica) AS x FROM c),
+el AS (SELECT codigoPdm, codigoItem, x.caracteristica AS caracteristica, x.valor AS valor,
+              x.unidade AS unidade FROM e WHERE x IS NOT NULL)
+"""
+
+CHARACTERISTIC_CATALOG_SQL = f"""
+WITH {_ELEMENTS_SQL}
+SELECT codigoPdm, caracteristica, count(*) AS n_elements, count(DISTINCT codigoItem) AS n_items,
+       count(DISTINCT valor) AS n_values
+FROM el WHERE caracteristica IS NOT NULL GROUP BY codigoPdm, caracteristica
+"""
+
+CHARACTERISTIC_VALUE_COUNTS_SQL = f"""
+WITH {_ELEMENTS_SQL}
+SELECT caracteristica, valor, unidade, count(*) AS n_elements,
+       count(DISTINCT codigoItem) AS n_items, count(DISTINCT codigoPdm) AS n_pdms
+FROM el GROUP BY caracteristica, valor, unidade
+"""
+
+CHARACTERISTIC_FILL_RATE_SQL = f"""
+WITH {_ELEMENTS_SQL},
+p AS (SELECT codigoPdm, count(*) AS n_pdm_items FROM c GROUP BY codigoPdm),
+f AS (SELECT codigoPdm, caracteristica,
+             count(DISTINCT CASE WHEN valor IS NOT NULL THEN codigoItem END) AS n_filled
+      FROM el GROUP BY codigoPdm, caracteristica)
+SELECT f.codigoPdm, f.caracteristica, f.n_filled, p.n_pdm_items,
+       f.n_filled::DOUBLE / p.n_pdm_items AS fill_rate
+FROM f JOIN p ON f.codigoPdm = p.codigoPdm
+"""
+
+ITEMS_WITHOUT_CHARACTERISTICS_SQL = f"""
+WITH c AS ({_CURRENT_SQL}),
+s AS (
+  SELECT codigoItem, codigoPdm,
+         CASE WHEN buscaItemCaracteristica IS NULL THEN 'null'
+              WHEN len(buscaItemCaracteristica) = 0 THEN 'empty'
+              WHEN len(list_filter(buscaItemCaracteristica, lambda x: x IS NOT NULL)) = 0 THEN 'all_null'
+         END AS array_state
+  FROM c)
+SELECT * FROM s WHERE array_state IS NOT NULL
+"""
+
+NUMERIC_CHARACTERISTIC_STATS_SQL = f"""
+WITH {_ELEMENTS_SQL},
+n AS (SELECT *, regexp_full_match(valor, '[0-9]+(,[0-9]+)?') AS isnum FROM el)
+SELECT codigoPdm, caracteristica, unidade,
+       count(*) FILTER (WHERE isnum) AS n_numeric,
+       count(*) FILTER (WHERE valor IS NOT NULL AND NOT isnum) AS n_other,
+       min(CASE WHEN isnum THEN replace(valor, ',', '.')::DOUBLE END) AS min_value,
+       max(CASE WHEN isnum THEN replace(valor, ',', '.')::DOUBLE END) AS max_value,
+       avg(CASE WHEN isnum THEN replace(valor, ',', '.')::DOUBLE END) AS avg_value
+FROM n GROUP BY codigoPdm, caracteristica, unidade
+HAVING count(*) FILTER (WHERE isnum) > 0
+"""
+
+UNIT_INCONSISTENCY_SQL = f"""
+WITH {_ELEMENTS_SQL}
+SELECT codigoPdm, caracteristica, count(DISTINCT unidade) AS n_units,
+       list_sort(list(DISTINCT unidade)) AS units
+FROM el WHERE caracteristica IS NOT NULL AND unidade IS NOT NULL
+GROUP BY codigoPdm, caracteristica HAVING count(DISTINCT unidade) > 1
+"""
+
+DUPLICATE_ITEM_SPECS_SQL = f"""
+WITH c AS ({_CURRENT_SQL}),
+s AS (
+  SELECT codigoPdm, codigoItem,
+         list_sort(list_transform(list_filter(buscaItemCaracteristica, lambda x: x IS NOT NULL),
+                   lambda x: {{'c': x.caracteristica, 'v': x.valor, 'u': x.unidade}})) AS spec
+  FROM c),
+g AS (SELECT codigoPdm, spec, min(codigoItem) AS group_id, count(*) AS group_size
+      FROM s WHERE len(spec) > 0 GROUP BY codigoPdm, spec HAVING count(*) >= 2)
+SELECT s.codigoPdm, s.codigoItem, g.group_id, g.group_size
+FROM s JOIN g ON s.codigoPdm = g.codigoPdm AND s.spec = g.spec
+"""
+
+FETCH_RETRY_STATS_SQL = """
+SELECT codigo_pdm, count(*) AS n_requests, count(*) FILTER (WHERE http_status <> 200) AS n_failed,
+       max(attempt) AS max_attempt, min(requested_at) AS first_requested_at,
+       min(requested_at) FILTER (WHERE http_status = 200) AS first_success_at
+FROM item_fetches GROUP BY codigo_pdm
+"""
+
+FETCH_ERROR_SUMMARY_SQL = """
+SELECT CAST(timezone('UTC', requested_at) AS DATE) AS request_date, http_status,
+       count(*) AS n_requests, count(DISTINCT codigo_pdm) AS n_codes
+FROM item_fetches GROUP BY ALL
+"""
+
+DAILY_ITEM_ARRIVALS_SQL = """
+WITH ok AS (
+  SELECT request_id, requested_at, CAST(timezone('UTC', requested_at) AS DATE) AS day
+  FROM item_fetches WHERE http_status = 200
+), rc AS (
+  SELECT request_id, count(*) AS n FROM item_records GROUP BY request_id
+), d AS (
+  SELECT ok.day, count(*) AS n_requests, CAST(coalesce(sum(rc.n), 0) AS BIGINT) AS n_records
+  FROM ok LEFT JOIN rc ON rc.request_id = ok.request_id GROUP BY ok.day
+), fs AS (
+  SELECT r.codigoItem, min(ok.requested_at) AS first_at
+  FROM item_records r JOIN ok ON ok.request_id = r.request_id
+  WHERE r.codigoItem IS NOT NULL GROUP BY r.codigoItem
+), nd AS (
+  SELECT CAST(timezone('UTC', first_at) AS DATE) AS day, count(*) AS n_new_items FROM fs GROUP BY 1
+)
+SELECT d.day, d.n_requests, d.n_records, coalesce(nd.n_new_items, 0) AS n_new_items
+FROM d LEFT JOIN nd ON nd.day = d.day
+"""
+
+REPEATED_ITEM_RECORDS_SQL = """
+SELECT request_id, codigoItem, codigoPdm, dataHoraAtualizacao, count(*) AS n_copies
+FROM item_records
+GROUP BY request_id, codigoItem, codigoPdm, nomePdm, codigoClasse, itemExclusivoUasgCentral,
+         itemSuspenso, itemSustentavel, statusItem, buscaItemCaracteristica, dataHoraAtualizacao
+HAVING count(*) > 1
+"""

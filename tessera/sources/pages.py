@@ -45,7 +45,7 @@ def count_records(body: str | None) -> int | None:
     return max(len(_parse_body(body)) - 1, 0)
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(T.LongType())
 def _count_records_udf(bodies: pd.Series) -> pd.Series:
     return bodies.map(count_records, na_action="ignore").astype("Int64")
 
