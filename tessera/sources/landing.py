@@ -30,6 +30,11 @@ _CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
+# On read, an unquoted empty field is NULL and a quoted one ("") the empty string. Spark turns
+# any value equal to ``nullValue`` into NULL, so it is set to a character that the parser only
+# substitutes for an unquoted empty field.
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+
 
 def write_csv_landing(
     records: DataFrame,
@@ -78,7 +83,7 @@ def read_csv_landing(
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return (
         spark.read.schema(schema)
-        .options(**_CSV_OPTIONS)
+        .options(**_CSV_READ_OPTIONS)
         .option("multiLine", "true")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
@@ -136,7 +141,7 @@ def read_csv_as_landed(spark: SparkSession, path: str, encoding: str = "UTF-8")
     Used by the landing checks, which must see the header names exactly as landed.
     """
     return (
-        spark.read.options(**_CSV_OPTIONS)
+        spark.read.options(**_CSV_READ_OPTIONS)
         .option("multiLine", "true")
         .option("inferSchema", "false")
         .option("encoding", encoding)
