@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera import workspace
 from tessera.operators.joins import small_side
 
 
@@ -72,6 +73,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
     Each round gives every node the smallest label among itself and its neighbours; the loop
     stops when no label changes (one count per round reaches the driver).
     """
+    workspace.shared_root(edges.sparkSession)  # checkpoints go to the shared checkpoint folder
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct()
