@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +53,13 @@ def frequent_values(df: DataFrame, key: str, value: str, support: float = 0.01)
     Counts per (key, value) are combined map-side, so the shuffle carries one row per distinct
     pair and partition; the counts returned are exact, within any error bound.
     """
+    # the threshold is compared in integers (count * den >= total * num), so a value at exactly
+    # the support is never lost to floating-point rounding
+    frac = Fraction(support).limit_denominator(1_000_000)
     per_value = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_value.groupBy(key).agg(F.sum("_n").alias("_total"))
     return (
         per_value.join(per_key, key, "inner")
-        .where(F.col("_n") >= F.lit(support) * F.col("_total"))
+        .where(F.col("_n") * F.lit(frac.denominator) >= F.col("_total") * F.lit(frac.numerator))
         .select(key, value, F.col("_n").cast("double").alias("est_count"))
     )

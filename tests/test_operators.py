@@ -161,3 +161,9 @@ def test_class_suggestion_holds_out_accuracy(spark, sf001):
     acc = joined.where(F.col("cls") == F.col("suggested_class")).count() / joined.count()
     base = test_df.groupBy("cls").count().agg(F.max("count")).first()[0] / test_df.count()
     assert acc > base
+
+
+def test_frequent_values_keep_a_value_at_exactly_the_support(spark):
+    rows = [("c", "a")] * 3 + [("c", str(i)) for i in range(297)]
+    got = {r[1] for r in approx.frequent_values(spark.createDataFrame(rows, "k string, v string"), "k", "v").collect()}
+    assert got == {"a"}
