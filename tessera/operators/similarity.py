@@ -51,12 +51,23 @@ def similar_sets(sets: DataFrame, block: str, tokens: str, num: int = 4, den: in
             F.slice(F.col("_ord"), 1, _prefix_len(F.size("_t"), num, den))
         ).alias("_p"),
     ).select(block, "_t", F.col("_p._tok").alias("_tok"))
-    left = prefixes.select(block, "_tok", F.col("_t").alias("_a"))
-    right = prefixes.select(block, "_tok", F.col("_t").alias("_b"))
+    left = prefixes.select(block, "_tok", F.col("_t").alias("_a"), F.size("_t").alias("_la"))
+    right = prefixes.select(block, "_tok", F.col("_t").alias("_b"), F.size("_t").alias("_lb"))
+    # Length filter: Jaccard >= num/den needs den*|small| >= num*|large|, so sets of very
+    # different sizes are never paired even when they share a prefix token.
     cand = (
-        left.join(right, [block, "_tok"], "inner")
+        left.join(
+            right,
+            [
+                left[block] == right[block],
+                left["_tok"] == right["_tok"],
+                F.col("_la") * den >= F.col("_lb") * num,
+                F.col("_lb") * den >= F.col("_la") * num,
+            ],
+            "inner",
+        )
         .where(F.array_join("_a", " ") < F.array_join("_b", " "))
-        .select(block, "_a", "_b")
+        .select(left[block].alias(block), "_a", "_b")
         .distinct()
     )
     inter = F.size(F.array_intersect("_a", "_b"))
