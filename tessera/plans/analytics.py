@@ -596,3 +596,18 @@ GROUP BY request_id, codigoItem, codigoPdm, nomePdm, codigoClasse, itemExclusivo
          itemSuspenso, itemSustentavel, statusItem, buscaItemCaracteristica, dataHoraAtualizacao
 HAVING count(*) > 1
 """
+
+# Python's white space (str.isspace) in RE2 terms.
+_WS_RE2 = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\p{Z}]+"
+
+PDM_NAME_VARIANTS_SQL = f"""
+WITH n AS (
+  SELECT codigoPdm, nomePdm,
+         upper(replace(trim(regexp_replace(nfc_normalize(nomePdm), '{_WS_RE2}', ' ', 'g'), ' '), '"', ''))
+           AS norm
+  FROM item_records
+)
+SELECT codigoPdm, count(DISTINCT nomePdm) AS n_variants, count(DISTINCT norm) AS n_norm_variants,
+       count(*) AS n_records
+FROM n GROUP BY codigoPdm HAVING count(DISTINCT nomePdm) > 1
+"""

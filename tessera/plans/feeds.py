@@ -150,3 +150,22 @@ def item_bronze(spark: SparkSession, source: str) -> DataFrame:
     run = workspace.new_run_dir(spark, "item_bronze")
     write_layer(read_feed(spark, source, "item_records"), f"{run}/bronze")
     return read_layer(spark, f"{run}/bronze")
+
+
+# ---- the same questions in plain SQL over the saved tables ------------------------------------
+
+ITEM_BRONZE_SQL = "SELECT * FROM item_records"
+
+ITEM_LANDING_CHECK_SQL = """
+WITH required(column_name) AS (
+  VALUES ('codigoClasse'), ('codigoItem'), ('codigoPdm'), ('itemExclusivoUasgCentral'),
+         ('itemSuspenso'), ('itemSustentavel'), ('nomePdm'), ('statusItem'),
+         ('buscaItemCaracteristica')
+), present AS (
+  SELECT column_name FROM information_schema.columns WHERE table_name = 'item_records'
+)
+SELECT 'items' AS dataset, 'column_exists' AS rule, r.column_name,
+       p.column_name IS NOT NULL AS passed,
+       CAST(CASE WHEN p.column_name IS NULL THEN 1 ELSE 0 END AS BIGINT) AS n_failed
+FROM required r LEFT JOIN present p ON p.column_name = r.column_name
+"""

@@ -3,6 +3,7 @@
 import pytest
 
 from tessera.plans import analytics as A
+from tessera.plans import feeds
 from tests.compare import assert_same
 
 CASES = [
@@ -23,6 +24,12 @@ CASES = [
     ("fetch_error_summary", A.FETCH_ERROR_SUMMARY_SQL),
     ("daily_item_arrivals", A.DAILY_ITEM_ARRIVALS_SQL),
     ("repeated_item_records", A.REPEATED_ITEM_RECORDS_SQL),
+    ("pdm_name_variants", A.PDM_NAME_VARIANTS_SQL),
+]
+
+FEED_CASES = [
+    ("item_bronze", feeds.ITEM_BRONZE_SQL),
+    ("item_landing_check", feeds.ITEM_LANDING_CHECK_SQL),
 ]
 
 
@@ -31,3 +38,9 @@ CASES = [
 def test_matches_sql(spark, data_dir, folder_name, name, sql):
     folder = f"{data_dir}/{folder_name}"
     assert_same(getattr(A, name)(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("name,sql", FEED_CASES, ids=[c[0] for c in FEED_CASES])
+def test_feed_jobs_match_sql(spark, data_dir, name, sql):
+    folder = f"{data_dir}/sf0.001"
+    assert_same(getattr(feeds, name)(spark, folder), sql, folder)
