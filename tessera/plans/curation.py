@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tessera import workspace
 from tessera.plans import catalog
-from tessera.plans.feeds import feed_records
-from tessera.schemas import AGG_KEYS, PDM_FIELDS, PDM_HEADER
+from tessera.plans.feeds import feed_records, feed_records_sql
+from tessera.schemas import AGG_KEYS, LISTED_CLASSES, PDM_FIELDS, PDM_HEADER
 from tessera.sources.feeds import read_feed
 from tessera.sources.items import fetch_status, keyed_records, pending_keys
 from tessera.sources.landing import read_parquet_landing, write_parquet_landing
@@ -135,3 +135,140 @@ def layer_sql_views(spark: SparkSession, source: str) -> DataFrame:
     return spark.sql(MATERIAL_AGG_SQL).select(*AGG_KEYS, *[
         "qtd_item_suspenso", "qtd_item_sustentavel", "qtd_item_ativo", "qtd_item_inativo", "qtd_total"
     ])
+
+
+# ---- the same questions in plain SQL over the saved tables ------------------------------------
+
+def _title(x: str) -> str:
+    return (
+        f"array_to_string(list_transform(string_split(lower({x}), ' '),"
+        f" lambda w: upper(substring(w, 1, 1)) || substring(w, 2)), ' ')"
+    )
+
+
+def _label(x: str) -> str:
+    return f"CASE WHEN strpos({x}, ':') > 0 THEN string_split({x}, ':')[2] END"
+
+
+def _as_int(x: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(trim({x}, ' '), '[+-]?[0-9]+')"
+        f" THEN TRY_CAST(trim({x}, ' ') AS BIGINT) END"
+    )
+
+
+_LISTED = ", ".join(f"'{c}'" for c in LISTED_CLASSES)
+
+CATALOG_CTES = f"""
+{feed_records_sql("class_pages")},
+{feed_records_sql("pdm_pages")},
+class_silver AS (
+  SELECT f[1] AS codigoClasse, {_title("trim(f[2], ' ')")} AS descricaoClasse,
+         split_part(f[3], ':', 1) AS codigoGrupo, {_title(f"trim({_label('f[3]')}, ' ')")} AS descricaoGrupo
+  FROM class_pages_records
+),
+pdm_dedupe AS (
+  SELECT codigo, descricao, classe FROM (
+    SELECT f[1] AS codigo, f[2] AS descricao, f[3] AS classe,
+           row_number() OVER (PARTITION BY f[1] ORDER BY f[2] NULLS LAST, f[3] NULLS LAST) AS rn
+    FROM pdm_pages_records) WHERE rn = 1
+),
+pdm_silver AS (
+  SELECT p.codigoClasse, p.codigoPdm, p.descricaoPdm, p.descricaoClasse, c.codigoGrupo, c.descricaoGrupo
+  FROM (SELECT split_part(classe, ':', 1) AS codigoClasse, codigo AS codigoPdm,
+               {_title("replace(trim(descricao, ' '), '\"', '')")} AS descricaoPdm,
+               {_title(f"trim({_label('classe')}, ' ')")} AS descricaoClasse
+        FROM pdm_dedupe) p
+  LEFT JOIN class_silver c ON c.codigoClasse = p.codigoClasse
+),
+fetch_keys AS (
+  SELECT DISTINCT codigoPdm FROM pdm_silver
+  WHERE codigoClasse IN ({_LISTED}) AND codigoPdm IS NOT NULL
+),
+key_requests AS (
+  SELECT k.codigoPdm, f.request_id, f.requested_at, f.http_status
+  FROM fetch_keys k JOIN item_fetches f ON f.codigo_pdm = {_as_int("k.codigoPdm")}
+),
+keyed_items AS (
+  SELECT * FROM item_records
+  WHERE request_id IN (SELECT request_id FROM key_requests WHERE http_status = 200)
+),
+class_dim AS (
+  SELECT {_as_int("codigoClasse")} AS class_code, descricaoClasse, codigoGrupo, descricaoGrupo
+  FROM class_silver
+)"""
+
+
+def _silver_items(source: str) -> str:
+    return f"""
+  SELECT i.codigoItem, i.codigoPdm, i.nomePdm, i.codigoClasse, c.descricaoClasse, c.codigoGrupo,
+         c.descricaoGrupo, i.itemSuspenso, i.itemSustentavel, i.statusItem, i.buscaItemCaracteristica
+  FROM {source} i JOIN class_dim c ON c.class_code = i.codigoClasse"""
+
+
+def _agg(source: str) -> str:
+    return f"""
+SELECT codigoPdm, nomePdm, codigoClasse, descricaoClasse, codigoGrupo, descricaoGrupo,
+       count(*) FILTER (WHERE itemSuspenso) AS qtd_item_suspenso,
+       count(*) FILTER (WHERE itemSustentavel) AS qtd_item_sustentavel,
+       count(*) FILTER (WHERE statusItem) AS qtd_item_ativo,
+       count(*) FILTER (WHERE NOT statusItem) AS qtd_item_inativo,
+       count(*) AS qtd_total
+FROM ({_silver_items(source)}) s
+GROUP BY codigoPdm, nomePdm, codigoClasse, descricaoClasse, codigoGrupo, descricaoGrupo"""
+
+
+CLASS_SILVER_SQL = f"WITH {CATALOG_CTES} SELECT * FROM class_silver"
+
+PDM_DEDUPE_SQL = f"WITH {CATALOG_CTES} SELECT * FROM pdm_dedupe"
+
+PDM_SILVER_SQL = f"WITH {CATALOG_CTES} SELECT * FROM pdm_silver"
+
+PDM_FETCH_KEYS_SQL = f"WITH {CATALOG_CTES} SELECT * FROM fetch_keys"
+
+ITEM_KEYED_INGEST_SQL = f"WITH {CATALOG_CTES} SELECT * FROM keyed_items"
+
+ITEM_FETCH_STATUS_SQL = f"""
+WITH {CATALOG_CTES},
+per_request AS (SELECT request_id, count(*) AS n FROM item_records GROUP BY request_id),
+per_key AS (
+  SELECT k.codigoPdm, count(*) AS n_requests,
+         CAST(coalesce(sum(CASE WHEN k.http_status = 200 THEN p.n END), 0) AS BIGINT) AS n_records,
+         bool_or(k.http_status = 200) AS any_ok, max(k.requested_at) AS last_requested_at
+  FROM key_requests k LEFT JOIN per_request p ON p.request_id = k.request_id
+  GROUP BY k.codigoPdm
+)
+SELECT f.codigoPdm,
+       CASE WHEN k.n_records > 0 THEN 'ok' WHEN k.any_ok THEN 'empty'
+            WHEN k.n_requests > 0 THEN 'error' ELSE 'missing' END AS status,
+       coalesce(k.n_requests, 0) AS n_requests, coalesce(k.n_records, 0) AS n_records,
+       k.last_requested_at
+FROM fetch_keys f LEFT JOIN per_key k ON k.codigoPdm = f.codigoPdm
+"""
+
+ITEM_PENDING_KEYS_SQL = f"""
+WITH {CATALOG_CTES},
+per_key AS (SELECT codigoPdm, bool_or(http_status = 200) AS any_ok FROM key_requests GROUP BY codigoPdm)
+SELECT f.codigoPdm, CASE WHEN k.any_ok IS NULL THEN 'missing' ELSE 'error' END AS status
+FROM fetch_keys f LEFT JOIN per_key k ON k.codigoPdm = f.codigoPdm
+WHERE NOT coalesce(k.any_ok, false)
+"""
+
+ITEM_SILVER_SQL = f"WITH {CATALOG_CTES} {_silver_items('item_records')}"
+
+MATERIAL_AGG_ORACLE_SQL = f"WITH {CATALOG_CTES} {_agg('item_records')}"
+
+LAYER_SQL_VIEWS_SQL = MATERIAL_AGG_ORACLE_SQL
+
+FULL_REFRESH_SQL = f"WITH {CATALOG_CTES} {_agg('keyed_items')}"
+
+MATERIAL_CHAR_DETAIL_SQL = f"""
+WITH {CATALOG_CTES},
+s AS ({_silver_items('item_records')}),
+e AS (SELECT codigoItem, codigoPdm, nomePdm, codigoClasse, descricaoClasse, itemSuspenso,
+             itemSustentavel, statusItem, unnest(buscaItemCaracteristica) AS x FROM s)
+SELECT codigoItem, codigoPdm, nomePdm, codigoClasse, descricaoClasse, itemSuspenso, itemSustentavel,
+       statusItem, x.ordem AS ordem, x.caracteristica AS caracteristica, x.valor AS valor,
+       x.unidade AS unidade
+FROM e
+"""

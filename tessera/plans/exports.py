@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera import workspace
 from tessera.plans import catalog
 from tessera.plans.curation import silver_items, silver_pdms
-from tessera.plans.feeds import feed_records
+from tessera.plans.feeds import PDM_BRONZE_SQL, feed_records
 from tessera.schemas import PDM_FIELDS, PDM_HEADER, SHEET_DATA_ROWS
 from tessera.sources.export import export_reports
 from tessera.sources.landing import read_csv_landing, write_csv_landing
@@ -36,3 +36,7 @@ def csv_landing_round_trip(spark: SparkSession, source: str, encoding: str = "UT
     write_csv_landing(feed_records(spark, source, "pdm"), path, PDM_HEADER, encoding=encoding)
     back = read_csv_landing(spark, path, PDM_HEADER, encoding=encoding)
     return back.select(*[F.col(h).alias(f) for h, f in zip(PDM_HEADER, PDM_FIELDS)])
+
+
+# The round trip returns the landed PDM records unchanged.
+CSV_LANDING_ROUND_TRIP_SQL = PDM_BRONZE_SQL

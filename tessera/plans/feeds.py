@@ -169,3 +169,115 @@ SELECT 'items' AS dataset, 'column_exists' AS rule, r.column_name,
        CAST(CASE WHEN p.column_name IS NULL THEN 1 ELSE 0 END AS BIGINT) AS n_failed
 FROM required r LEFT JOIN present p ON p.column_name = r.column_name
 """
+
+# The kept records of a paged feed, in SQL: the latest successful attempt per offset, its body
+# split into RFC 4180 records and fields by regular expressions, and the pages up to the first
+# short one. Fields: an unquoted empty field is NULL, a quoted one is unquoted and its doubled
+# quotes undone.
+_CSV_FIELD_RE = r'"(?:[^"]|"")*"|[^,"\n]*'
+_CSV_RECORD_RE = f"((?:{_CSV_FIELD_RE})(?:,(?:{_CSV_FIELD_RE}))*)\\n"
+_CSV_FIELDS_RE = f",({_CSV_FIELD_RE})"
+
+
+def feed_records_sql(table: str) -> str:
+    """CTE text defining ``{table}_chosen``, ``{table}_lines``, ``{table}_counted`` and
+    ``{table}_records`` (page_offset, record_no, f) over the saved attempts ``table``."""
+    return f"""
+{table}_chosen AS (
+  SELECT page_offset, body FROM (
+    SELECT page_offset, body, row_number() OVER (
+             PARTITION BY page_offset ORDER BY fetched_at DESC, attempt DESC) AS rn
+    FROM {table} WHERE http_status = 200) WHERE rn = 1
+),
+{table}_lines AS (
+  SELECT page_offset, unnest(lines) AS line, generate_subscripts(lines, 1) AS i
+  FROM (SELECT page_offset, regexp_extract_all(body, '{_CSV_RECORD_RE}', 1) AS lines FROM {table}_chosen)
+),
+{table}_counted AS (
+  SELECT c.page_offset, CAST(greatest(count(l.line) - 1, 0) AS BIGINT) AS n_records
+  FROM {table}_chosen c LEFT JOIN {table}_lines l ON l.page_offset = c.page_offset
+  GROUP BY c.page_offset
+),
+{table}_records AS (
+  SELECT page_offset, CAST(i - 1 AS INTEGER) AS record_no,
+         list_transform(regexp_extract_all(',' || line, '{_CSV_FIELDS_RE}', 1),
+           lambda f: CASE WHEN f = '' THEN NULL
+                          WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END) AS f
+  FROM {table}_lines
+  WHERE i > 1
+    AND page_offset <= (SELECT min(page_offset) FROM {table}_counted WHERE n_records < 500)
+)"""
+
+
+CLASS_LANDING_SQL = f"""
+WITH {feed_records_sql("class_pages")}
+SELECT page_offset, record_no, f[1] AS codigo, f[2] AS descricao, f[3] AS grupo FROM class_pages_records
+"""
+
+PDM_LANDING_SQL = f"""
+WITH {feed_records_sql("pdm_pages")}
+SELECT page_offset, record_no, f[1] AS codigo, f[2] AS descricao, f[3] AS classe FROM pdm_pages_records
+"""
+
+CLASS_BRONZE_SQL = f"""
+WITH {feed_records_sql("class_pages")}
+SELECT f[1] AS codigo, f[2] AS descricao, f[3] AS grupo FROM class_pages_records
+"""
+
+PDM_BRONZE_SQL = f"""
+WITH {feed_records_sql("pdm_pages")}
+SELECT f[1] AS codigo, f[2] AS descricao, f[3] AS classe FROM pdm_pages_records
+"""
+
+
+def _scan_sql(table: str, feed: str) -> str:
+    return f"""
+SELECT '{feed}' AS feed, a.page_offset, a.attempts, a.succeeded, c.n_records,
+       coalesce(a.page_offset <= (SELECT min(page_offset) FROM {table}_counted WHERE n_records < 500),
+                false) AS kept
+FROM (SELECT page_offset, count(*) AS attempts, bool_or(http_status = 200) AS succeeded
+      FROM {table} GROUP BY page_offset) a
+LEFT JOIN {table}_counted c ON c.page_offset = a.page_offset"""
+
+
+PAGE_SCAN_END_SQL = f"""
+WITH {feed_records_sql("class_pages")}, {feed_records_sql("pdm_pages")}
+{_scan_sql("class_pages", "class")}
+UNION ALL
+{_scan_sql("pdm_pages", "pdm")}
+"""
+
+
+def _check_sql(table: str, dataset: str, header: tuple[str, ...]) -> str:
+    names = ", ".join(f"('{h}')" for h in header)
+    return f"""
+SELECT '{dataset}' AS dataset, 'column_exists' AS rule, h.column_name,
+       list_contains(hd.f, h.column_name) AS passed,
+       CAST(CASE WHEN list_contains(hd.f, h.column_name) THEN 0 ELSE 1 END AS BIGINT) AS n_failed
+FROM (VALUES {names}) h(column_name),
+     (SELECT list_transform(regexp_extract_all(',' || line, '{_CSV_FIELDS_RE}', 1), lambda x: x) AS f
+      FROM {table}_lines WHERE i = 1 ORDER BY page_offset LIMIT 1) hd
+UNION ALL
+SELECT '{dataset}', 'not_null', '{header[0]}', count(*) FILTER (WHERE f[1] IS NULL) = 0,
+       count(*) FILTER (WHERE f[1] IS NULL)
+FROM {table}_records"""
+
+
+CLASS_LANDING_CHECK_SQL = f"""
+WITH {feed_records_sql("class_pages")}
+{_check_sql("class_pages", "classes", CLASS_HEADER)}
+"""
+
+PDM_LANDING_CHECK_SQL = f"""
+WITH {feed_records_sql("pdm_pages")}
+{_check_sql("pdm_pages", "pdms", PDM_HEADER)}
+"""
+
+LANDING_QUALITY_REPORT_SQL = f"""
+WITH {feed_records_sql("class_pages")}, {feed_records_sql("pdm_pages")}
+{_check_sql("class_pages", "classes", CLASS_HEADER)}
+UNION ALL
+{_check_sql("pdm_pages", "pdms", PDM_HEADER)}
+UNION ALL
+SELECT * FROM ({ITEM_LANDING_CHECK_SQL})
+"""

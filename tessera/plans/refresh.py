@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera import workspace
 from tessera.operators.quality import check_table, enforce
 from tessera.plans import catalog
+from tessera.plans.curation import FULL_REFRESH_SQL as _FULL_REFRESH_SQL
 from tessera.plans.feeds import land_feed, read_landed_feed
 from tessera.schemas import CLASS_HEADER, ITEM_REQUIRED_COLUMNS, PDM_HEADER
 from tessera.sources.export import export_reports
@@ -192,3 +193,7 @@ def refresh(
 def full_refresh(spark: SparkSession, source: str) -> DataFrame:
     """Run a whole refresh into a fresh folder and return its gold aggregate."""
     return refresh(spark, source, workspace.new_run_dir(spark, "refresh"))
+
+
+# A whole refresh returns the gold aggregate over the items fetched for the fetch keys.
+FULL_REFRESH_SQL = _FULL_REFRESH_SQL
