@@ -16,7 +16,8 @@ from tessera.operators.counts import hierarchy_status_counts
 from tessera.operators.sample import stratified_sample
 from tessera.operators.similarity import connected_components, similar_sets
 from tessera.operators.suggest import predict, train
-from tessera.plans.curation import silver_classes, silver_items
+from tessera.plans.curation import CATALOG_CTES, silver_classes, silver_items
+from tessera.plans.curation import sql_code_as_int as _as_int_sql
 from tessera.plans.feeds import feed_records
 from tessera.schemas import CLASS_HEADER, PDM_HEADER
 from tessera.sources.feeds import read_feed
@@ -611,3 +612,106 @@ SELECT codigoPdm, count(DISTINCT nomePdm) AS n_variants, count(DISTINCT norm) AS
        count(*) AS n_records
 FROM n GROUP BY codigoPdm HAVING count(DISTINCT nomePdm) > 1
 """
+
+_SILVER_ITEMS_SQL = """
+  SELECT i.codigoItem, i.codigoPdm, i.nomePdm, i.codigoClasse, c.descricaoClasse, c.codigoGrupo,
+         c.descricaoGrupo, i.itemSuspenso, i.itemSustentavel, i.statusItem
+  FROM item_records i JOIN class_dim c ON c.class_code = i.codigoClasse"""
+
+GROUP_STATUS_COUNTS_SQL = f"""
+WITH {CATALOG_CTES}, s AS ({_SILVER_ITEMS_SQL})
+SELECT CASE grouping(codigoGrupo, codigoClasse, codigoPdm)
+         WHEN 7 THEN 'all' WHEN 3 THEN 'group' WHEN 1 THEN 'class' ELSE 'pdm' END AS level,
+       codigoGrupo, codigoClasse, codigoPdm,
+       count(*) FILTER (WHERE itemSuspenso) AS n_suspended,
+       count(*) FILTER (WHERE itemSustentavel) AS n_sustainable,
+       count(*) FILTER (WHERE statusItem) AS n_active,
+       count(*) FILTER (WHERE NOT statusItem) AS n_inactive,
+       count(*) AS n_rows, count(DISTINCT codigoItem) AS n_items
+FROM s GROUP BY ROLLUP (codigoGrupo, codigoClasse, codigoPdm)
+"""
+
+ITEM_ORPHANS_SQL = f"""
+WITH {CATALOG_CTES}
+SELECT request_id, codigoItem, codigoPdm, codigoClasse,
+       CASE WHEN codigoClasse IS NULL THEN 'null_class' ELSE 'unknown_class' END AS reason
+FROM item_records
+WHERE codigoClasse IS NULL
+   OR codigoClasse NOT IN (SELECT class_code FROM class_dim WHERE class_code IS NOT NULL)
+"""
+
+PDM_ORPHANS_SQL = f"""
+WITH {CATALOG_CTES}
+SELECT f[1] AS codigoPdm, split_part(f[3], ':', 1) AS codigoClasse,
+       CASE WHEN f[3] IS NULL THEN 'no_class' ELSE 'unknown_class' END AS reason, count(*) AS n_records
+FROM pdm_pages_records
+WHERE f[1] IS NOT NULL
+  AND (f[3] IS NULL OR split_part(f[3], ':', 1) NOT IN
+       (SELECT codigoClasse FROM class_silver WHERE codigoClasse IS NOT NULL))
+GROUP BY 1, 2, 3
+"""
+
+
+def _conflicts_sql(table: str) -> str:
+    return f"""
+WITH {CATALOG_CTES}
+SELECT f[1] AS codigo, count(*) AS n_records, count(DISTINCT (f[2], f[3])) AS n_variants
+FROM {table}_records GROUP BY f[1] HAVING count(*) > 1
+"""
+
+
+CLASS_CODE_CONFLICTS_SQL = _conflicts_sql("class_pages")
+
+PDM_CODE_CONFLICTS_SQL = _conflicts_sql("pdm_pages")
+
+GROUP_LABEL_CONFLICTS_SQL = f"""
+WITH {CATALOG_CTES}
+SELECT codigoGrupo, count(DISTINCT descricaoGrupo) AS n_labels,
+       list_sort(list(DISTINCT descricaoGrupo) FILTER (WHERE descricaoGrupo IS NOT NULL)) AS labels,
+       count(DISTINCT codigoClasse) AS n_classes
+FROM class_silver WHERE codigoGrupo IS NOT NULL
+GROUP BY codigoGrupo HAVING count(DISTINCT descricaoGrupo) > 1
+"""
+
+CATALOGUE_TREE_SQL = f"""
+WITH {CATALOG_CTES}, cur AS ({_CURRENT_SQL}),
+classes AS (SELECT codigoClasse, count(*) AS n_class_records FROM class_silver
+            WHERE codigoClasse IS NOT NULL GROUP BY codigoClasse),
+pdms AS (SELECT split_part(f[3], ':', 1) AS codigoClasse, count(DISTINCT f[1]) AS n_pdms
+         FROM pdm_pages_records WHERE f[1] IS NOT NULL GROUP BY 1),
+items AS (SELECT codigoClasse AS class_code, count(DISTINCT codigoItem) AS n_items FROM cur GROUP BY 1)
+SELECT c.codigoClasse, c.n_class_records, coalesce(p.n_pdms, 0) AS n_pdms, coalesce(i.n_items, 0) AS n_items
+FROM classes c
+LEFT JOIN pdms p ON p.codigoClasse = c.codigoClasse
+LEFT JOIN items i ON i.class_code = {_as_int_sql("c.codigoClasse")}
+"""
+
+CLASS_MISMATCH_SQL = f"""
+WITH {CATALOG_CTES},
+feed AS (SELECT DISTINCT {_as_int_sql("f[1]")} AS codigoPdm,
+                {_as_int_sql("split_part(f[3], ':', 1)")} AS codigoClasse
+         FROM pdm_pages_records),
+feed_ok AS (SELECT * FROM feed WHERE codigoPdm IS NOT NULL AND codigoClasse IS NOT NULL),
+pairs AS (SELECT codigoPdm, codigoClasse, count(*) AS n_records FROM item_records
+          WHERE codigoClasse IS NOT NULL GROUP BY 1, 2)
+SELECT p.codigoPdm, p.codigoClasse, p.n_records FROM pairs p
+WHERE p.codigoPdm IN (SELECT codigoPdm FROM feed_ok)
+  AND NOT EXISTS (SELECT 1 FROM feed_ok f WHERE f.codigoPdm = p.codigoPdm AND f.codigoClasse = p.codigoClasse)
+"""
+
+
+def _norm_name_sql(x: str) -> str:
+    return f"upper(replace(trim(regexp_replace(nfc_normalize({x}), '{_WS_RE2}', ' ', 'g'), ' '), '\"', ''))"
+
+
+PDM_LABEL_MISMATCH_SQL = f"""
+WITH {CATALOG_CTES},
+feed AS (SELECT DISTINCT {_as_int_sql("f[1]")} AS codigoPdm, {_norm_name_sql("f[2]")} AS norm
+         FROM pdm_pages_records WHERE f[2] IS NOT NULL),
+feed_ok AS (SELECT * FROM feed WHERE codigoPdm IS NOT NULL),
+pairs AS (SELECT codigoPdm, nomePdm, count(*) AS n_records FROM item_records
+          WHERE nomePdm IS NOT NULL GROUP BY 1, 2)
+SELECT p.codigoPdm, p.nomePdm, p.n_records FROM pairs p
+WHERE p.codigoPdm IN (SELECT codigoPdm FROM feed_ok)
+  AND NOT EXISTS (SELECT 1 FROM feed_ok f WHERE f.codigoPdm = p.codigoPdm AND f.norm = {_norm_name_sql("p.nomePdm")})
+"""

@@ -150,7 +150,7 @@ def _label(x: str) -> str:
     return f"CASE WHEN strpos({x}, ':') > 0 THEN string_split({x}, ':')[2] END"
 
 
-def _as_int(x: str) -> str:
+def sql_code_as_int(x: str) -> str:
     return (
         f"CASE WHEN regexp_full_match(trim({x}, ' '), '[+-]?[0-9]+')"
         f" THEN TRY_CAST(trim({x}, ' ') AS BIGINT) END"
@@ -187,14 +187,14 @@ fetch_keys AS (
 ),
 key_requests AS (
   SELECT k.codigoPdm, f.request_id, f.requested_at, f.http_status
-  FROM fetch_keys k JOIN item_fetches f ON f.codigo_pdm = {_as_int("k.codigoPdm")}
+  FROM fetch_keys k JOIN item_fetches f ON f.codigo_pdm = {sql_code_as_int("k.codigoPdm")}
 ),
 keyed_items AS (
   SELECT * FROM item_records
   WHERE request_id IN (SELECT request_id FROM key_requests WHERE http_status = 200)
 ),
 class_dim AS (
-  SELECT {_as_int("codigoClasse")} AS class_code, descricaoClasse, codigoGrupo, descricaoGrupo
+  SELECT {sql_code_as_int("codigoClasse")} AS class_code, descricaoClasse, codigoGrupo, descricaoGrupo
   FROM class_silver
 )"""
 

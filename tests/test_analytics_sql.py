@@ -25,6 +25,15 @@ CASES = [
     ("daily_item_arrivals", A.DAILY_ITEM_ARRIVALS_SQL),
     ("repeated_item_records", A.REPEATED_ITEM_RECORDS_SQL),
     ("pdm_name_variants", A.PDM_NAME_VARIANTS_SQL),
+    ("group_status_counts", A.GROUP_STATUS_COUNTS_SQL),
+    ("item_orphans", A.ITEM_ORPHANS_SQL),
+    ("pdm_orphans", A.PDM_ORPHANS_SQL),
+    ("class_code_conflicts", A.CLASS_CODE_CONFLICTS_SQL),
+    ("pdm_code_conflicts", A.PDM_CODE_CONFLICTS_SQL),
+    ("group_label_conflicts", A.GROUP_LABEL_CONFLICTS_SQL),
+    ("catalogue_tree", A.CATALOGUE_TREE_SQL),
+    ("class_mismatch", A.CLASS_MISMATCH_SQL),
+    ("pdm_label_mismatch", A.PDM_LABEL_MISMATCH_SQL),
 ]
 
 FEED_CASES = [
