@@ -715,3 +715,16 @@ SELECT p.codigoPdm, p.nomePdm, p.n_records FROM pairs p
 WHERE p.codigoPdm IN (SELECT codigoPdm FROM feed_ok)
   AND NOT EXISTS (SELECT 1 FROM feed_ok f WHERE f.codigoPdm = p.codigoPdm AND f.norm = {_norm_name_sql("p.nomePdm")})
 """
+
+ITEM_DESCRIPTION_TEXT_SQL = f"""
+WITH c AS ({_CURRENT_SQL})
+SELECT codigoItem, codigoPdm,
+       coalesce(trim(nomePdm, ' '), '') || coalesce(array_to_string(list_transform(list_sort(list_filter(
+         list_transform(buscaItemCaracteristica, lambda x, i: {{
+           'k0': x.ordem IS NULL, 'k1': x.ordem, 'k2': i,
+           't': CASE WHEN x IS NOT NULL AND x.caracteristica IS NOT NULL AND x.valor IS NOT NULL
+                     THEN ', ' || x.caracteristica || ': ' || x.valor
+                          || coalesce(' ' || x.unidade, '') END}}),
+         lambda s: s.t IS NOT NULL)), lambda s: s.t), ''), '') AS description
+FROM c
+"""

@@ -34,6 +34,7 @@ CASES = [
     ("catalogue_tree", A.CATALOGUE_TREE_SQL),
     ("class_mismatch", A.CLASS_MISMATCH_SQL),
     ("pdm_label_mismatch", A.PDM_LABEL_MISMATCH_SQL),
+    ("item_description_text", A.ITEM_DESCRIPTION_TEXT_SQL),
 ]
 
 FEED_CASES = [
