@@ -38,7 +38,6 @@ from tessera.schemas import (
     DETAIL_PARENTS,
     LISTED_CLASSES,
     PDM_HEADER,
-    SILVER_CLASS_COLUMNS,
     SILVER_ITEM_COLUMNS,
     SILVER_PDM_COLUMNS,
 )
