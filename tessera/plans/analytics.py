@@ -728,3 +728,20 @@ SELECT codigoItem, codigoPdm,
          lambda s: s.t IS NOT NULL)), lambda s: s.t), ''), '') AS description
 FROM c
 """
+
+
+def _norm_label_sql(x: str) -> str:
+    # accent-free normal form: marks stripped from the decomposed text, then as in _norm_name_sql
+    return (
+        f"upper(replace(trim(regexp_replace(strip_accents(nfc_normalize({x})), '{_WS_RE2}', ' ', 'g'),"
+        f" ' '), '\"', ''))"
+    )
+
+
+PDM_LABEL_DUPLICATES_SQL = f"""
+WITH {CATALOG_CTES},
+pairs AS (SELECT DISTINCT {_norm_label_sql("f[2]")} AS norm_label, f[1] AS codigoPdm
+          FROM pdm_pages_records WHERE f[1] IS NOT NULL AND f[2] IS NOT NULL),
+shared AS (SELECT norm_label, count(*) AS n_codes FROM pairs GROUP BY norm_label HAVING count(*) >= 2)
+SELECT p.norm_label, p.codigoPdm, s.n_codes FROM pairs p JOIN shared s ON s.norm_label = p.norm_label
+"""

@@ -35,6 +35,7 @@ CASES = [
     ("class_mismatch", A.CLASS_MISMATCH_SQL),
     ("pdm_label_mismatch", A.PDM_LABEL_MISMATCH_SQL),
     ("item_description_text", A.ITEM_DESCRIPTION_TEXT_SQL),
+    ("pdm_label_duplicates", A.PDM_LABEL_DUPLICATES_SQL),
 ]
 
 FEED_CASES = [
