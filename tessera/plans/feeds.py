@@ -30,23 +30,35 @@ _FEEDS = {
 }
 
 
+def attempt_records(attempts: DataFrame, feed: str) -> DataFrame:
+    """Records of the kept pages of an attempt log of ``feed`` ('class' or 'pdm')."""
+    _, header, _ = _FEEDS[feed]
+    return parse_pages(kept_pages(attempts), header)
+
+
 def feed_records(spark: SparkSession, source: str, feed: str) -> DataFrame:
-    """Records of the kept pages of a feed, under the feed's header names.
+    """Records of the kept pages of a saved feed, under the feed's header names.
 
     Columns: ``page_offset, record_no`` and the three header names.
     """
-    table, header, _ = _FEEDS[feed]
-    return parse_pages(kept_pages(read_feed(spark, source, table)), header)
+    table, _, _ = _FEEDS[feed]
+    return attempt_records(read_feed(spark, source, table), feed)
 
 
-def land_feed(spark: SparkSession, source: str, feed: str, landing: str) -> DataFrame:
-    """Land a feed's kept pages as CSV, one file per page, and return the records."""
+def land_attempts(attempts: DataFrame, feed: str, landing: str) -> DataFrame:
+    """Land the kept pages of an attempt log as CSV, one file per page; return the records."""
     _, header, _ = _FEEDS[feed]
-    records = feed_records(spark, source, feed)
+    records = attempt_records(attempts, feed)
     write_csv_landing(records, landing, header)
     return records
 
 
+def land_feed(spark: SparkSession, source: str, feed: str, landing: str) -> DataFrame:
+    """Land a saved feed's kept pages as CSV, one file per page, and return the records."""
+    table, _, _ = _FEEDS[feed]
+    return land_attempts(read_feed(spark, source, table), feed, landing)
+
+
 def read_landed_feed(spark: SparkSession, feed: str, landing: str) -> DataFrame:
     """The landed records of a feed, read back with its header (page_offset dropped)."""
     _, header, _ = _FEEDS[feed]

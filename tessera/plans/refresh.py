@@ -21,17 +21,21 @@ contents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera import workspace
 from tessera.operators.quality import check_table, enforce
 from tessera.plans import catalog
 from tessera.plans.curation import FULL_REFRESH_SQL as _FULL_REFRESH_SQL
-from tessera.plans.feeds import land_feed, read_landed_feed
+from tessera.plans.feeds import land_attempts, land_feed, read_landed_feed
 from tessera.schemas import CLASS_HEADER, ITEM_REQUIRED_COLUMNS, PDM_HEADER
 from tessera.sources.export import export_reports
 from tessera.sources.feeds import read_feed
-from tessera.sources.items import fetch_status, keyed_records
+from tessera.sources.fetch import Transport, fetch_keys, fetch_pages
+from tessera.sources.items import fetch_status, keyed_records, landed_from_log
 from tessera.sources.landing import (
     read_csv_as_landed,
     read_parquet_landing,
@@ -39,6 +43,23 @@ from tessera.sources.landing import (
 )
 from tessera.sources.layers import read_layer, write_layer
 
+@dataclass
+class LiveSources:
+    """Where a refresh fetches its feeds when they are not read from saved logs.
+
+    The attempt logs are saved under ``<target>/raw`` before anything is parsed, so a resumed
+    run never requests again what it already has.
+    """
+
+    transport: Transport
+    class_url: Callable[[int], str]
+    pdm_url: Callable[[int], str]
+    item_url: Callable[[str], str]
+    concurrency: int = 8
+    max_attempts: int = 3
+    backoff: float = 0.5
+
+
 STEPS = (
     "class_landing", "class_check", "class_bronze", "class_silver",
     "pdm_landing", "pdm_check", "pdm_bronze", "pdm_silver",
@@ -76,9 +97,14 @@ def refresh(
     enforce_checks: bool = False,
     resume: bool = True,
     until: str | None = None,
+    live: LiveSources | None = None,
 ) -> DataFrame:
     """Run (or resume) a full refresh from the saved feeds in ``source`` into ``target``.
 
+    With ``live``, the feeds are fetched instead (``source`` is then unused): pages and item
+    responses are requested through the transport, their attempt logs saved under
+    ``target/raw``, and the run continues from those logs exactly as from saved ones.
+
     Returns the gold aggregate of the run. ``until`` stops after the named step (a partial
     run, which a later call resumes). In ``enforce_checks`` mode a failed landing check stops
     the run once the report is written.
@@ -93,7 +119,15 @@ def refresh(
         return until is not None and name == until
 
     def land(feed: str, folder: str):
-        return lambda: land_feed(spark, source, feed, P("landing", folder))
+        if live is None:
+            return lambda: land_feed(spark, source, feed, P("landing", folder))
+
+        def fetch_and_land():
+            url = live.class_url if feed == "class" else live.pdm_url
+            log = fetch_pages(spark, url, live.transport, max_attempts=live.max_attempts, backoff=live.backoff)
+            write_layer(log, P("raw", folder), replace_schema=True)
+            land_attempts(read_layer(spark, P("raw", folder)), feed, P("landing", folder))
+        return fetch_and_land
 
     def check(feed: str, folder: str, dataset: str, header):
         def go():
@@ -116,8 +150,15 @@ def refresh(
 
     def item_landing():
         keys = catalog.fetch_keys(read_layer(spark, P("silver", "pdms")))
-        fetches = read_feed(spark, source, "item_fetches")
-        records = read_feed(spark, source, "item_records")
+        if live is None:
+            fetches = read_feed(spark, source, "item_fetches")
+            records = read_feed(spark, source, "item_records")
+        else:
+            log = fetch_keys(
+                keys, live.item_url, live.transport, live.concurrency, live.max_attempts, live.backoff
+            )
+            write_layer(log, P("raw", "item_responses"), replace_schema=True)
+            fetches, records, _ = landed_from_log(read_layer(spark, P("raw", "item_responses")))
         write_parquet_landing(keyed_records(keys, fetches, records), P("landing", "items"))
         write_layer(fetch_status(keys, fetches, records), P("landing", "item_fetch_status"))
 
