@@ -745,3 +745,27 @@ pairs AS (SELECT DISTINCT {_norm_label_sql("f[2]")} AS norm_label, f[1] AS codig
 shared AS (SELECT norm_label, count(*) AS n_codes FROM pairs GROUP BY norm_label HAVING count(*) >= 2)
 SELECT p.norm_label, p.codigoPdm, s.n_codes FROM pairs p JOIN shared s ON s.norm_label = p.norm_label
 """
+
+PDM_NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE {CATALOG_CTES},
+r AS (
+  SELECT DISTINCT f[1] AS code, split_part(f[3], ':', 1) AS block,
+         list_sort(list_distinct(list_filter(string_split({_norm_label_sql("f[2]")}, ' '),
+                                             lambda t: t <> ''))) AS tokens
+  FROM pdm_pages_records WHERE f[1] IS NOT NULL AND f[2] IS NOT NULL AND f[3] IS NOT NULL
+),
+links AS (
+  SELECT DISTINCT a.code AS src, b.code AS dst
+  FROM r a JOIN r b ON a.block = b.block AND a.code <> b.code
+  WHERE len(a.tokens) > 0 AND len(b.tokens) > 0
+    AND len(list_intersect(a.tokens, b.tokens)) * 5
+        >= len(list_distinct(list_concat(a.tokens, b.tokens))) * 4
+),
+cc(node, comp) AS (
+  SELECT src, src FROM links
+  UNION
+  SELECT l.dst, cc.comp FROM cc JOIN links l ON l.src = cc.node
+),
+g AS (SELECT node, min(comp) AS group_id FROM cc GROUP BY node)
+SELECT node AS codigoPdm, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g
+"""

@@ -36,6 +36,7 @@ CASES = [
     ("pdm_label_mismatch", A.PDM_LABEL_MISMATCH_SQL),
     ("item_description_text", A.ITEM_DESCRIPTION_TEXT_SQL),
     ("pdm_label_duplicates", A.PDM_LABEL_DUPLICATES_SQL),
+    ("pdm_near_duplicate_groups", A.PDM_NEAR_DUPLICATE_GROUPS_SQL),
 ]
 
 FEED_CASES = [
