@@ -769,3 +769,14 @@ cc(node, comp) AS (
 g AS (SELECT node, min(comp) AS group_id FROM cc GROUP BY node)
 SELECT node AS codigoPdm, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g
 """
+
+# The counts the job reports are exact, so the values at or above 1% of their name's elements
+# are stated exactly here.
+FREQUENT_CHARACTERISTIC_VALUES_SQL = f"""
+WITH {_ELEMENTS_SQL},
+v AS (SELECT caracteristica, valor, count(*) AS n FROM el
+      WHERE caracteristica IS NOT NULL AND valor IS NOT NULL GROUP BY caracteristica, valor),
+t AS (SELECT caracteristica, sum(n) AS total FROM v GROUP BY caracteristica)
+SELECT v.caracteristica, v.valor, CAST(v.n AS DOUBLE) AS est_count
+FROM v JOIN t ON t.caracteristica = v.caracteristica WHERE v.n * 100 >= t.total
+"""

@@ -37,6 +37,7 @@ CASES = [
     ("item_description_text", A.ITEM_DESCRIPTION_TEXT_SQL),
     ("pdm_label_duplicates", A.PDM_LABEL_DUPLICATES_SQL),
     ("pdm_near_duplicate_groups", A.PDM_NEAR_DUPLICATE_GROUPS_SQL),
+    ("frequent_characteristic_values", A.FREQUENT_CHARACTERISTIC_VALUES_SQL),
 ]
 
 FEED_CASES = [
