@@ -77,17 +77,23 @@ def _counted(attempts: DataFrame) -> DataFrame:
     return per_offset.join(counted, "page_offset", "left")
 
 
-def feed_end(attempts: DataFrame, page_size: int = PAGE_SIZE) -> int | None:
-    """The smallest offset whose chosen body holds fewer than ``page_size`` records.
+def _summary(attempts: DataFrame) -> dict[int, int | None]:
+    """Records of the chosen body per offset (None without a successful attempt).
 
-    A small control value: one aggregate over the attempt log, collected as one number.
+    One small control value: a paged feed has one row per page, so this is bounded by the
+    number of pages, and it is collected by a single job.
     """
-    row = (
-        _counted(attempts)
-        .agg(F.min(F.when(F.col("n_records") < page_size, F.col("page_offset"))).alias("end"))
-        .first()
-    )
-    return None if row is None else row["end"]
+    return {r["page_offset"]: r["n_records"] for r in _counted(attempts).select("page_offset", "n_records").collect()}
+
+
+def _end(summary: dict[int, int | None], page_size: int) -> int | None:
+    short = [off for off, n in summary.items() if n is not None and n < page_size]
+    return min(short) if short else None
+
+
+def feed_end(attempts: DataFrame, page_size: int = PAGE_SIZE) -> int | None:
+    """The smallest offset whose chosen body holds fewer than ``page_size`` records."""
+    return _end(_summary(attempts), page_size)
 
 
 def page_scan(attempts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -108,18 +114,16 @@ def kept_pages(attempts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The chosen bodies of the kept offsets: ``page_offset, attempt, body``.
 
     Raises ``PageScanError`` when an offset before the end has no successful attempt, or when
-    the feed never ends (no short page). Only small control values reach the driver.
+    the feed never ends (no short page).
     """
-    end = feed_end(attempts, page_size)
+    summary = _summary(attempts)
+    end = _end(summary, page_size)
     if end is None:
         raise PageScanError("the feed has no short page, so its end is unknown")
-    chosen = chosen_attempts(attempts).where(F.col("page_offset") <= F.lit(end))
-    found = chosen.agg(F.collect_set("page_offset").alias("found")).first()["found"]
-    expected = set(range(0, end + 1, page_size))
-    missing = sorted(expected - set(found))
+    missing = [off for off in range(0, end + 1, page_size) if summary.get(off) is None]
     if missing:
         raise PageScanError(f"pages before the end offset {end} never succeeded: {missing}")
-    return chosen
+    return chosen_attempts(attempts).where(F.col("page_offset") <= F.lit(end))
 
 
 def parse_pages(
