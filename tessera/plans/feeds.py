@@ -7,7 +7,7 @@ shared working root and return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera import workspace
@@ -65,11 +65,29 @@ def read_landed_feed(spark: SparkSession, feed: str, landing: str) -> DataFrame:
     return read_csv_landing(spark, landing, header).select(*header)
 
 
+def read_landed_records(spark: SparkSession, feed: str, landing: str) -> DataFrame:
+    """The landed records of a feed with their page and position: ``page_offset, record_no``
+    and the header columns.
+
+    Each page is one file, written in record order and read in file order, so a record's
+    position is its rank in read order within its page (a window over one page, at most one
+    page size of rows).
+    """
+    _, header, _ = _FEEDS[feed]
+    landed = read_csv_landing(spark, landing, header).withColumn("_pos", F.monotonically_increasing_id())
+    w = Window.partitionBy("page_offset").orderBy("_pos")
+    return landed.select(
+        F.col("page_offset").cast("bigint").alias("page_offset"),
+        F.row_number().over(w).cast("int").alias("record_no"),
+        *header,
+    )
+
+
 def _landing_job(spark: SparkSession, source: str, feed: str) -> DataFrame:
     _, header, fields = _FEEDS[feed]
     landing = f"{workspace.new_run_dir(spark, feed + '_landing')}/landing"
-    records = land_feed(spark, source, feed, landing)
-    return records.select(
+    land_feed(spark, source, feed, landing)
+    return read_landed_records(spark, feed, landing).select(
         "page_offset", "record_no", *[F.col(h).alias(f) for h, f in zip(header, fields)]
     )
 
