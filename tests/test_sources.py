@@ -120,7 +120,7 @@ def test_layer_refuses_a_schema_change_and_keeps_the_previous_version(spark):
 def test_export_caps_rows_per_shard(spark):
     df = spark.range(25).select(F.col("id"), F.array(F.col("id")).alias("arr"), F.lit(" pad ").alias("s"))
     root = tempfile.mkdtemp(prefix="rep-")
-    summary = export_reports(spark, {"r": df.repartition(1)}, root, max_rows=10).first()
+    summary = export_reports(spark, {"r": df.repartition(1)}, root, max_rows=10, verify=True).first()
     assert summary["n_rows"] == 25 and summary["n_shards"] >= 3
     back = read_report(spark, f"{root}/r")
     assert back.where("s = ' pad '").count() == 25
