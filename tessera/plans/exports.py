@@ -12,20 +12,29 @@ from tessera.plans.feeds import PDM_BRONZE_SQL, feed_records
 from tessera.schemas import PDM_FIELDS, PDM_HEADER, SHEET_DATA_ROWS
 from tessera.sources.export import export_reports
 from tessera.sources.landing import read_csv_landing, write_csv_landing
+from tessera.sources.layers import read_layer, write_layer
 
 
 def report_export(spark: SparkSession, source: str, max_rows: int = SHEET_DATA_ROWS) -> DataFrame:
-    """Export the four spreadsheet reports as CSV shards; one summary row per report."""
-    items = silver_items(spark, source)
+    """Export the four spreadsheet reports as CSV shards; one summary row per report.
+
+    The silver tables are written once as layers, and the gold reports derive from them, so
+    no report recomputes the curation.
+    """
+    run = workspace.new_run_dir(spark, "reports")
+    write_layer(silver_pdms(spark, source), f"{run}/silver/pdms", replace_schema=True)
+    write_layer(silver_items(spark, source), f"{run}/silver/items")
+    pdms = read_layer(spark, f"{run}/silver/pdms")
+    items = read_layer(spark, f"{run}/silver/items")
     return export_reports(
         spark,
         {
-            "pdm_list": silver_pdms(spark, source),
+            "pdm_list": pdms,
             "material_list": items,
             "material_agg": catalog.material_agg(items),
             "material_char_detail": catalog.material_char_detail(items),
         },
-        workspace.new_run_dir(spark, "reports"),
+        f"{run}/reports",
         max_rows,
     )
 
