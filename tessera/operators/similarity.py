@@ -92,6 +92,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
     labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).select(
         F.col("src").alias("node"), "label"
     )
+    held = None
     for i in range(max_rounds):
         spread = (
             both.join(labels.withColumnRenamed("node", "src"), "src", "inner")
@@ -99,16 +100,20 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
             .agg(F.min("label").alias("_nl"))
             .withColumnRenamed("dst", "node")
         )
+        # labels only decrease, so a node changed exactly when a neighbour offered a smaller one
         new = labels.join(spread, "node", "left").select(
-            "node", F.least("label", F.coalesce("_nl", "label")).alias("label")
+            "node",
+            F.least("label", F.coalesce("_nl", "label")).alias("label"),
+            F.coalesce(F.col("_nl") < F.col("label"), F.lit(False)).alias("_changed"),
         )
         # A reliable checkpoint (in the shared checkpoint folder) every few rounds keeps the
         # plan short and survives lost executors; rounds in between are cached.
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).count()
-        labels = new
+        changed = new.where("_changed").count()
+        if held is not None:
+            held.unpersist()  # the new labels are materialised; the previous ones are not needed
+        held = new
+        labels = new.drop("_changed")
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")
