@@ -6,6 +6,8 @@ table it names below a fresh folder of the shared working root, returning it rea
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,8 +78,14 @@ def item_keyed_ingest(spark: SparkSession, source: str) -> DataFrame:
     fetches = read_feed(spark, source, "item_fetches")
     records = read_feed(spark, source, "item_records")
     run = workspace.new_run_dir(spark, "item_ingest")
-    write_parquet_landing(keyed_records(keys, fetches, records), f"{run}/landing")
-    write_layer(fetch_status(keys, fetches, records), f"{run}/fetch_status")
+    # two independent writes, run as concurrent jobs
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [
+            pool.submit(write_parquet_landing, keyed_records(keys, fetches, records), f"{run}/landing"),
+            pool.submit(write_layer, fetch_status(keys, fetches, records), f"{run}/fetch_status"),
+        ]
+        for f in done:
+            f.result()
     return read_parquet_landing(spark, f"{run}/landing")
 
 

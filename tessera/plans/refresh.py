@@ -22,6 +22,7 @@ contents.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,8 +160,14 @@ def refresh(
             )
             write_layer(log, P("raw", "item_responses"), replace_schema=True)
             fetches, records, _ = landed_from_log(read_layer(spark, P("raw", "item_responses")))
-        write_parquet_landing(keyed_records(keys, fetches, records), P("landing", "items"))
-        write_layer(fetch_status(keys, fetches, records), P("landing", "item_fetch_status"))
+        # two independent writes, run as concurrent jobs
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            done = [
+                pool.submit(write_parquet_landing, keyed_records(keys, fetches, records), P("landing", "items")),
+                pool.submit(write_layer, fetch_status(keys, fetches, records), P("landing", "item_fetch_status")),
+            ]
+            for f in done:
+                f.result()
 
     def item_check():
         landed = read_parquet_landing(spark, P("landing", "items"))
