@@ -141,3 +141,16 @@ def test_parse_responses_statuses(spark):
     row = recs.collect()
     assert len(row) == 1 and row[0]["codigoItem"] == 101 and row[0]["codigoClasse"] is None
     assert row[0]["buscaItemCaracteristica"][1] is None
+
+
+def test_a_second_writer_of_the_same_version_is_refused(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="layer-") + "/t"
+    layers.write_layer(spark.createDataFrame([(1,)], "k int"), path)
+    first = layers._committed(spark, path)
+    # another writer commits version 2 between our listing and our commit
+    monkeypatch.setattr(layers, "_committed", lambda s, p: first)
+    from tessera import workspace
+
+    workspace.write_text_file(spark, f"{path}/_commits/{2:020d}", "v-other")
+    with pytest.raises(RuntimeError):
+        layers.write_layer(spark.createDataFrame([(2,)], "k int"), path)
