@@ -167,3 +167,26 @@ def test_frequent_values_keep_a_value_at_exactly_the_support(spark):
     rows = [("c", "a")] * 3 + [("c", str(i)) for i in range(297)]
     got = {r[1] for r in approx.frequent_values(spark.createDataFrame(rows, "k string, v string"), "k", "v").collect()}
     assert got == {"a"}
+
+
+def test_bucketed_merge_keeps_its_bucket_count_and_is_idempotent(spark, sf001):
+    import os
+    import tempfile
+
+    from tessera.sources.current_table import merge_batch, read_current, table_buckets
+
+    records = spark.read.parquet(f"{sf001}/item_records.parquet")
+    fetches = spark.read.parquet(f"{sf001}/item_fetches.parquet")
+    path = tempfile.mkdtemp(prefix="cur-") + "/t"
+    first, rest = records.randomSplit([0.5, 0.5], seed=5)
+    merge_batch(first, fetches, path, buckets=5)
+    assert table_buckets(spark, path) == 5
+    merge_batch(rest, fetches, path, buckets=99)
+    assert table_buckets(spark, path) == 5
+    assert len([d for d in os.listdir(path) if d.startswith("_bucket=")]) <= 5
+    whole = current_items(records, fetches)
+    got = read_current(spark, path).checkpoint()
+    assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
+    merge_batch(rest, fetches, path)
+    again = read_current(spark, path)
+    assert again.exceptAll(whole).count() == 0 and whole.exceptAll(again).count() == 0
