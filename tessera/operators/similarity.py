@@ -9,9 +9,7 @@ within a block (a class); every candidate is then verified exactly. Nothing is m
 block is compared pair by pair.
 
 Codes with the same token set in a block are linked through that set, not pairwise: the graph
-joins each code to its set nodes and each set node to its similar set nodes. Components come
-from min-label propagation, one join and one aggregate per round, with the lineage cut by
-``checkpoint`` every few rounds.
+joins each code to its set nodes and each set node to its similar set nodes.
 """
 
 from __future__ import annotations
@@ -19,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera import workspace
 from tessera.operators.joins import small_side
 
 
@@ -75,45 +72,3 @@ def similar_sets(sets: DataFrame, block: str, tokens: str, num: int = 4, den: in
     return cand.where(inter * den >= union * num).select(
         block, F.array_join("_a", " ").alias("a"), F.array_join("_b", " ").alias("b")
     )
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
-    """Connected components of an undirected graph given as ``src, dst`` string edges.
-
-    Returns ``node, component`` where component is the smallest node id of the component.
-    Each round gives every node the smallest label among itself and its neighbours; the loop
-    stops when no label changes (one count per round reaches the driver).
-    """
-    workspace.shared_root(edges.sparkSession)  # checkpoints go to the shared checkpoint folder
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
-    both = both.checkpoint()
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).select(
-        F.col("src").alias("node"), "label"
-    )
-    held = None
-    for i in range(max_rounds):
-        spread = (
-            both.join(labels.withColumnRenamed("node", "src"), "src", "inner")
-            .groupBy("dst")
-            .agg(F.min("label").alias("_nl"))
-            .withColumnRenamed("dst", "node")
-        )
-        # labels only decrease, so a node changed exactly when a neighbour offered a smaller one
-        new = labels.join(spread, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("_nl", "label")).alias("label"),
-            F.coalesce(F.col("_nl") < F.col("label"), F.lit(False)).alias("_changed"),
-        )
-        # A reliable checkpoint (in the shared checkpoint folder) every few rounds keeps the
-        # plan short and survives lost executors; rounds in between are cached.
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        changed = new.where("_changed").count()
-        if held is not None:
-            held.unpersist()  # the new labels are materialised; the previous ones are not needed
-        held = new
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")

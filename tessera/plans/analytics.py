@@ -14,7 +14,8 @@ from tessera.functions.text import code_as_int, code_before_colon, norm_label
 from tessera.operators import approx, characteristics as chars, consistency, fetch_log, versions
 from tessera.operators.counts import hierarchy_status_counts
 from tessera.operators.sample import stratified_sample
-from tessera.operators.similarity import connected_components, similar_sets
+from tessera.operators.components import connected_components
+from tessera.operators.similarity import similar_sets
 from tessera.operators.suggest import predict, train
 from tessera.plans.curation import CATALOG_CTES, silver_classes, silver_items
 from tessera.plans.curation import sql_code_as_int as _as_int_sql

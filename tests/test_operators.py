@@ -13,7 +13,8 @@ from tessera.operators import approx
 from tessera.operators.flatten import FieldClash, flatten_array
 from tessera.operators.quality import CheckFailed, check_table, enforce
 from tessera.operators.sample import stratified_sample
-from tessera.operators.similarity import connected_components, similar_sets
+from tessera.operators.components import connected_components
+from tessera.operators.similarity import similar_sets
 from tessera.operators.union import union_batches
 from tessera.operators.versions import current_items, merge_current
 from tessera.plans import analytics
@@ -190,3 +191,11 @@ def test_bucketed_merge_keeps_its_bucket_count_and_is_idempotent(spark, sf001):
     merge_batch(rest, fetches, path)
     again = read_current(spark, path)
     assert again.exceptAll(whole).count() == 0 and whole.exceptAll(again).count() == 0
+
+
+def test_long_chains_and_hubs_form_one_component_each(spark):
+    chain = [(i, i + 1) for i in range(1000, 1300)]
+    hub = [(5000 + i, 5000) for i in range(1, 200)]
+    edges = spark.createDataFrame(chain[::-1] + hub + [(7, 7), (8, None)], "src long, dst long")
+    comp = dict(map(tuple, connected_components(edges).collect()))
+    assert comp == {n: 1000 for n in range(1000, 1301)} | {n: 5000 for n in range(5000, 5200)} | {7: 7, 8: 8}
