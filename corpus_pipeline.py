@@ -7,8 +7,6 @@ folder and reads it back, so a lost executor never costs more than one stage.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera import workspace
@@ -37,7 +35,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn the documents into packed token ids."""
-    return packing.packed(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    return packing.packed(docs)
 
 
 STAGES = [

@@ -133,9 +133,9 @@ def find_matches(
     size = items.agg(F.sum(F.octet_length("item_text"))).first()[0] or 0
     parts = 1 + size // INDEX_BYTES
     indexes = [
-        spark.sparkContext.broadcast(build_index(
+        spark.sparkContext.broadcast(vars(build_index(
             items.where(F.pmod(F.xxhash64("item_id", "item_text"), F.lit(parts)) == k).collect(), window
-        ))
+        )))
         for k in range(parts)
     ]
 
@@ -146,14 +146,14 @@ def find_matches(
         cover = np.zeros(len(hashed) + 1, np.int64)
         rows = []
         for held in indexes:
-            at, size, item, place = _search(held.value, hashed, firsts, window)
+            index = TestIndex(**held.value)
+            at, size, item, place = _search(index, hashed, firsts, window)
             doc = np.searchsorted(firsts, at, "right") - 1
             doc, at, size, item, place = _longest(doc, at, size, item, place)
             np.add.at(cover, at, 1)
             np.add.at(cover, at + size, -1)
-            ids = held.value.item_ids
             rows += zip(
-                doc.tolist(), [ids[i] for i in item], place.tolist(), (at - firsts[doc]).tolist(), size.tolist(),
+                doc.tolist(), [index.item_ids[i] for i in item], place.tolist(), (at - firsts[doc]).tolist(), size.tolist(),
                 strict=True,
             )
         matches = [[] for _ in range(len(offsets) - 1)]

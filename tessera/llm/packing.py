@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import base64
 import itertools
+import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,12 @@ PACK_SCHEMA = (
 )
 
 
-def rank_file_encoder(data: bytes) -> Callable[[str], list[int]]:
-    """An encoder from the contents of a rank file: a base64 token and its id on each line."""
+def rank_file_encoder(path: str) -> Callable[[str], list[int]]:
+    """An encoder from a rank file, which has a base64 token and its id on each line."""
     import tiktoken
 
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
+    lines = Path(path).read_bytes().splitlines()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return encoding.encode_ordinary
 
@@ -121,21 +124,18 @@ def _rows(packs: list[list[Piece]], length: int, pad: int) -> pa.RecordBatch:
     )
 
 
-def packed(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 50256,
+def packed(docs: DataFrame, vocabulary: str | None = None, length: int = 2048, end_id: int = 50256,
            group_ids: int = 4_000_000) -> DataFrame:
     """Sequences of ``length`` token ids made from ``doc_id, text`` rows.
 
-    ``vocabulary`` is the path of a rank file, read by Spark; each text ends with ``end_id``, which
-    also fills the space that stays free. ``segment_ends`` gives where each piece ends,
+    ``vocabulary`` is the path of a rank file on every machine, by default the byte-level one in the
+    folder that TOKENIZER_DIR names there. Each text ends with ``end_id``, which also fills the space that stays free. ``segment_ends`` gives where each piece ends,
     ``position_ids`` starts again at 0 for each piece, and ``doc_ids`` and ``doc_offsets`` say
     which ids of which document it holds. A null or empty text is one ``end_id``. Documents are
     packed in groups of about ``group_ids`` ids, which bounds memory.
     """
-    file = docs.sparkSession.read.format("binaryFile").load(vocabulary).select("content").first()
-    held = docs.sparkSession.sparkContext.broadcast(bytes(file[0]))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = rank_file_encoder(held.value)
+        encode = rank_file_encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
         waiting: list[Piece] = []
         size = 0
         for batch in batches:
@@ -155,6 +155,6 @@ def packed(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 5
     return docs.select("doc_id", "text").mapInArrow(run, PACK_SCHEMA)
 
 
-def packed_documents(spark, folder: str, vocabulary: str) -> DataFrame:
+def packed_documents(spark, folder: str) -> DataFrame:
     """All documents as packed token ids."""
-    return packed(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary)
+    return packed(spark.read.parquet(f"{folder}/documents.parquet"))

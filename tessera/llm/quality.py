@@ -1,7 +1,8 @@
 """A text quality classifier on averaged subword embeddings.
 
-Every word and every run of three and five bytes is hashed to a row of one embedding table. A
-document is the mean of its rows, followed by a softmax over two classes; both are learned by
+Every word, every pair of neighbouring words and every run of three and five bytes is hashed to a
+row of one embedding table. A pair's hash combines both words so that any word followed by itself
+gives the same row, which lets the model see stuttering text. A document is the mean of its rows, followed by a softmax over two classes; both are learned by
 stochastic gradient descent in numpy. Training reads at most ``max_rows`` labelled documents and
 runs as one task on an executor. Scoring folds table and softmax into one weight per row, so that
 each feature costs one lookup.
@@ -26,7 +27,11 @@ def features(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray
     """Table rows of all features of one kind, and where each text's features begin and end."""
     shift = np.uint64(64 - BUCKET_BITS)
     starts, ends, firsts = texts.spans(data, offsets, texts.NOT_SPACE)
-    yield (texts.hashes(data, starts, ends) >> shift).astype(np.int32), np.stack([firsts[:-1], firsts[1:]])
+    words = texts.hashes(data, starts, ends)
+    yield (words >> shift).astype(np.int32), np.stack([firsts[:-1], firsts[1:]])
+    pairs = words[1:] ^ words[:-1]
+    begin = np.minimum(firsts[:-1], len(pairs))
+    yield (pairs >> shift).astype(np.int32), np.stack([begin, np.maximum(begin, firsts[1:] - 1)])
     wide = data.astype(np.uint64)
     for n in RUNS:
         packed = np.full(max(0, len(data) - n + 1), n, np.uint64)

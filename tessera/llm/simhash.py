@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera import workspace
 from tessera.llm import texts
+from tessera.llm.runs import whole_runs
+from tessera.llm.steps import stored
 from tessera.operators.components import connected_components
 
 BITS = 64
@@ -114,24 +114,6 @@ def _links(keys: np.ndarray, bits: np.ndarray, distance: int) -> tuple[np.ndarra
     return np.concatenate(a), np.concatenate(b)
 
 
-def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Sorted batches joined so that all rows of a key are in one piece."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        keys = batch.column(0).to_numpy(zero_copy_only=False)
-        if not len(keys):
-            continue
-        cut = int(np.searchsorted(keys, keys[-1]))
-        if held and (cut or keys[0] != held[-1].column(0)[-1].as_py()):
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held = []
-        elif cut:
-            yield pa.Table.from_batches([batch.slice(0, cut)])
-        held.append(batch.slice(cut))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def near_pairs(prints: DataFrame, distance: int = 4) -> DataFrame:
     """``src, dst`` links that connect all ``node, fingerprint`` rows within ``distance`` bits.
 
@@ -144,7 +126,7 @@ def near_pairs(prints: DataFrame, distance: int = 4) -> DataFrame:
     ]))
 
     def run(batches):
-        for rows in _whole_runs(batches):
+        for rows in whole_runs(batches):
             keys, nodes, bits = (rows.column(i).to_numpy() for i in range(3))
             a, b = _links(keys, bits.view(np.uint64), distance)
             yield pa.record_batch([pa.array(nodes[a]), pa.array(nodes[b])], names=["src", "dst"])
@@ -161,13 +143,12 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
     the fingerprint 0 and are linked like any other. Rows without a ``doc_id`` get the id of the
     documents near them, or null if there is none.
     """
-    workspace.shared_root(docs.sparkSession)  # checkpoints go to the shared checkpoint folder
-    prints = fingerprints(docs.select("doc_id", "text"), words, keep_text=False).checkpoint()
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node is not null").checkpoint()
+    prints = stored(fingerprints(docs.select("doc_id", "text"), words, keep_text=False))
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node is not null"))
     groups = connected_components(near_pairs(nodes, distance))
-    named = nodes.join(groups, "node", "left").select(
+    named = stored(nodes.join(groups, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
-    ).checkpoint()
+    ))
     return prints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
@@ -183,5 +164,4 @@ def keep_first(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
     One row stays of each group; of repeated rows with its id, also one. Rows without an id stay.
     """
     dropped = near_duplicates(docs, words, distance).where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    return kept
+    return docs.join(dropped, "doc_id", "left_anti")
