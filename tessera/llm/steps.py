@@ -22,4 +22,12 @@ def stored(df: DataFrame) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` made and that no later step reads."""
+    for table in tables:
+        workspace.delete_folder(table.sparkSession, table.stored_at)

@@ -3,9 +3,10 @@
 A string of ``length`` bytes lies in one suffix bucket, named by the string's anchor: the 16 bytes
 in it with the smallest hash. Neighbouring strings mostly share an anchor and travel as one piece.
 Buckets whose anchor occurs in one document only hold no repeats and are never sent. In the
-others, equal pieces are reduced to one with their first document, and the suffixes of the
-remaining pieces are sorted one block of buckets at a time, with a difference cover against long
-ties (see ``suffixes``). Equal strings are then neighbours, and the first document of each is known.
+others, equal pieces are reduced to one with their first document. Where different pieces are left,
+their bytes are fetched and their suffixes sorted, one block of buckets at a time, with a difference
+cover against long ties (see ``suffixes``). Equal strings are then neighbours, and the first
+document of each is known.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import suffixes, texts
 from tessera.llm.runs import whole_runs
-from tessera.llm.steps import stored
+from tessera.llm.steps import release, stored
 
 ANCHOR = 16
 # Suffixes are sorted in blocks of about this many bytes of text.
@@ -31,34 +32,29 @@ def anchored(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     none = np.zeros(0, np.int64)
     if len(data) < length:
         return none, none, none, none
-    words = suffixes.eights(data)
-    hashed = words[: len(words) - 8] * np.uint64(0x9E3779B97F4A7C15)
-    hashed ^= (words[8:] + (hashed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    hashed ^= hashed >> np.uint64(32)
-    hashed *= np.uint64(0x94D049BB133111EB)
-    low, at, span = hashed, np.arange(len(hashed), dtype=np.int32), 1
-    window = length - ANCHOR + 1
+    words = suffixes.eights(data)[: len(data) - 7]
+    low = words[: len(data) - ANCHOR + 1] * np.uint64(0x9E3779B97F4A7C15)
+    for part in range(8, ANCHOR, 8):
+        low ^= low >> np.uint64(29)
+        low = (low ^ words[part : part + len(low)]) * np.uint64(0xBF58476D1CE4E5B9)
+    low ^= low >> np.uint64(32)
+    low *= np.uint64(0x94D049BB133111EB)
+    span, window = 1, length - ANCHOR + 1
     while span < window:
         step = min(span, window - span)
-        later = low[step:] < low[:-step]
-        low = np.where(later, low[step:], low[:-step])
-        at = np.where(later, at[step:], at[:-step])
+        low = np.minimum(low[step:], low[:-step])
         span += step
-    count = len(data) - length + 1
-    low, at = low[:count], at[:count]
-    inside = np.zeros(len(data) + 1, np.int32)
+    # strings start where a text has enough bytes left
     begin, end = offsets[:-1], offsets[1:] - length + 1
     has = end > begin
-    np.add.at(inside, begin[has], 1)
-    np.add.at(inside, end[has], -1)
-    valid = np.cumsum(inside[:count]) > 0
-    new = valid.copy()
-    new[1:] &= (at[1:] != at[:-1]) | ~valid[:-1]
-    border = begin[has]
-    new[border] = True
-    first = np.flatnonzero(new)
+    new = np.zeros(len(low) + 1, bool)
+    new[1:-1] = low[1:] != low[:-1]
+    new[begin[has]] = new[end[has]] = True
+    first = np.flatnonzero(new[:-1])
     row = np.searchsorted(offsets, first, "right") - 1
-    stop = np.minimum(np.r_[first[1:], count], offsets[row + 1] - length + 1)
+    stop = np.r_[first[1:], len(low)]
+    inside = first < end[row]
+    row, first, stop = row[inside], first[inside], stop[inside]
     return row, first, stop - first, low[first].view(np.int64)
 
 
@@ -75,7 +71,7 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _pieces(docs: DataFrame, length: int) -> DataFrame:
-    """The pieces of documents whose anchors are listed in ``anchors``."""
+    """Place and hash of the pieces of documents whose anchors are listed in ``anchors``."""
 
     def run(batches):
         for batch in batches:
@@ -89,23 +85,38 @@ def _pieces(docs: DataFrame, length: int) -> DataFrame:
                     own = slice(border[i], border[i + 1])
                     keep[own] = np.isin(anchor[own], wanted[i].values.to_numpy())
                 row, first, count, anchor = row[keep], first[keep], count[keep], anchor[keep]
-                size = count + length - 1
-                begin = np.r_[0, np.cumsum(size)]
-                source = np.repeat(first - begin[:-1], size) + np.arange(begin[-1])
-                piece = pa.BinaryArray.from_buffers(
-                    pa.binary(), len(row), [None, pa.py_buffer(begin.astype(np.int32)), pa.py_buffer(data[source])]
-                )
+                content = texts.hashes(data, first, first + count + length - 1)
                 rows = pa.array(start + row)
                 yield pa.record_batch(
-                    [pa.array(anchor), batch.column(0).take(rows), batch.column(3).take(rows), pa.array(first - offsets[row]), piece],
-                    names=["anchor", "doc_id", "same", "at", "piece"],
+                    [
+                        pa.array(anchor), pa.array(content.view(np.int64)), batch.column(0).take(rows),
+                        batch.column(3).take(rows), pa.array(first - offsets[row]), pa.array(count),
+                    ],
+                    names=["anchor", "content", "doc_id", "same", "at", "strings"],
                 )
 
     return docs.select("doc_id", "text", "anchors", "same").mapInArrow(
-        run, "anchor long, doc_id long, same long, at long, piece binary"
+        run, "anchor long, content long, doc_id long, same long, at long, strings long"
     )
 
 
+def _cut_out(docs: DataFrame, length: int) -> DataFrame:
+    """The bytes of the pieces that ``asked`` lists for each document."""
+
+    def run(batches):
+        for batch in batches:
+            for text, asked, doc in zip(*batch.columns, strict=True):
+                data = text.as_py().encode()
+                anchor, content, last, at, strings = (asked.values.field(i) for i in range(5))
+                pieces = [data[a : a + n + length - 1] for a, n in zip(at.to_pylist(), strings.to_pylist(), strict=True)]
+                yield pa.record_batch(
+                    [anchor, content, pa.array(pieces, pa.binary()), pa.repeat(doc, len(pieces)), last],
+                    names=["anchor", "content", "piece", "first_doc", "last_doc"],
+                )
+
+    return docs.mapInArrow(run, "anchor long, content long, piece binary, first_doc long, last_doc long")
+
+
 def _first_documents(rows: pa.Table, length: int) -> pa.RecordBatch:
     """For each piece, runs of strings with the first document that has them, if another has too."""
     rows = rows.combine_chunks()
@@ -128,13 +139,13 @@ def _first_documents(rows: pa.Table, length: int) -> pa.RecordBatch:
     new, size = new[own], size[own]
     ids = pa.array(owner[new])
     return pa.record_batch(
-        [rows.column("h1").chunk(0).take(ids), rows.column("h2").chunk(0).take(ids), pa.array(nth[new]), pa.array(size), pa.array(document[new])],
-        names=["h1", "h2", "skip", "strings", "first_doc"],
+        [*(rows.column(c).chunk(0).take(ids) for c in ("anchor", "content")), pa.array(nth[new]), pa.array(size), pa.array(document[new])],
+        names=["anchor", "content", "skip", "strings", "first_doc"],
     )
 
 
 def _repeats(pieces: DataFrame, length: int) -> DataFrame:
-    """Sort the suffixes of distinct pieces, bucket by bucket."""
+    """Sort the suffixes of pieces, bucket by bucket."""
 
     def run(batches):
         waiting, size = [], 0
@@ -148,12 +159,8 @@ def _repeats(pieces: DataFrame, length: int) -> DataFrame:
         if waiting:
             yield _first_documents(pa.concat_tables(waiting), length)
 
-    distinct = pieces.groupBy("anchor", "h1", "h2").agg(
-        F.first("piece").alias("piece"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
-    )
-    columns = distinct.select("anchor", "h1", "h2", "piece", "first_doc", "last_doc")
-    return columns.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        run, "h1 long, h2 long, skip long, strings long, first_doc long"
+    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        run, "anchor long, content long, skip long, strings long, first_doc long"
     )
 
 
@@ -167,9 +174,10 @@ def _cuts(rows: pa.Table, limit: int) -> list[tuple[int, int]]:
 
 
 def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
-    """``doc_id, same, start, end``: bytes of strings that also start in a smaller ``doc_id``.
+    """``doc_id, same, spans``: the bytes of strings that also start in a smaller ``doc_id``.
 
-    ``same`` is the hash of the text, which tells rows with one id apart. Spans may overlap.
+    Each span has a start and an end, and spans may overlap. ``same`` is the hash of the text,
+    which tells rows with one id apart. Documents without such strings are left out.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     anchors = _anchors(docs, length)
@@ -180,12 +188,37 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
         _anchors(docs, length).join(shared.hint("shuffle_hash"), "anchor", "left_semi")
         .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     )
-    cut = _pieces(docs.withColumn("same", F.xxhash64("text")).join(hits, "doc_id"), length)
-    pieces = stored(cut.withColumns({"h1": F.xxhash64("piece"), "h2": F.xxhash64(F.lit(1), "piece")}))
-    repeats = stored(_repeats(pieces, length))
-    found = pieces.select("h1", "h2", "doc_id", "same", "at").join(repeats, ["h1", "h2"]).where("doc_id > first_doc")
+    release(shared)
+    named = docs.withColumn("same", F.xxhash64("text"))
+    pieces = stored(_pieces(named.join(hits, "doc_id"), length))
+    release(hits)
+    distinct = stored(pieces.groupBy("anchor", "content").agg(
+        F.min(F.struct("doc_id", "same", "at", "strings")).alias("first"), F.max("doc_id").alias("last_doc")
+    ))
+    # where all pieces of a bucket are equal there is nothing to sort
+    varied = distinct.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b"))
+    varied = stored(varied.where("a < b").select("anchor"))
+    plain = stored(distinct.where("first.doc_id < last_doc").join(varied, "anchor", "left_anti").select(
+        "anchor", "content", F.lit(0).cast("long").alias("skip"), "first.strings", F.col("first.doc_id").alias("first_doc")
+    ))
+    asked = stored(distinct.join(varied, "anchor", "left_semi").groupBy("first.doc_id", "first.same").agg(
+        F.collect_list(F.struct("anchor", "content", "last_doc", "first.at", "first.strings")).alias("asked")
+    ))
+    release(distinct, varied)
+    cut = stored(_cut_out(named.join(asked, ["doc_id", "same"]).select("text", "asked", "doc_id"), length))
+    release(asked)
+    sorted_out = stored(_repeats(cut, length))
+    release(cut)
+    repeats = sorted_out.unionByName(plain)
+    found = pieces.select("anchor", "content", "doc_id", "same", "at").join(repeats, ["anchor", "content"])
     start = F.col("at") + F.col("skip")
-    return found.select("doc_id", "same", start.alias("start"), (start + F.col("strings") + length - 1).alias("end"))
+    spans = stored(
+        found.where("doc_id > first_doc")
+        .select("doc_id", "same", start.alias("start"), (start + F.col("strings") + length - 1).alias("end"))
+        .groupBy("doc_id", "same").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    )
+    release(pieces, plain, sorted_out)
+    return spans
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -196,10 +229,7 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     fall inside a character. Null and empty texts, texts shorter than ``length`` and rows without
     an id stay whole. Rows with one id are one document and take nothing from each other.
     """
-    spans = stored(
-        repeated_spans(docs, length).groupBy("doc_id", "same")
-        .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    )
+    spans = repeated_spans(docs, length)
     rows = docs.select("doc_id", "text").withColumn("same", F.xxhash64("text")).join(spans, ["doc_id", "same"], "left")
 
     def run(batches):
