@@ -42,6 +42,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder below this root that the calling job made itself."""
+    if not path.startswith(f"{shared_root(spark)}/tessera/"):
+        raise ValueError(f"not a folder of a job: {path}")
+    fs, jpath = _jvm_path(spark, path)
+    fs.delete(jpath, True)
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Data files directly or recursively below ``path`` (names starting with _ or . skipped)."""
     fs, jpath = _jvm_path(spark, path)
