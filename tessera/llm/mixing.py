@@ -22,7 +22,7 @@ from tessera.operators.joins import small_side
 # Slots after which the pattern of a mix repeats, at most; weights are rounded to such shares.
 FRAME = 1000
 # Documents of a source are numbered in parts of about this many.
-PART_ROWS = 20_000
+PART_ROWS = 4_000
 
 
 def whole_weights(weights: Mapping, frame: int = FRAME) -> dict:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Texts are handled in blocks of about this many bytes; a longer text makes a block of its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 # Bytes with A-Z made lower case; other bytes, so all of non-ASCII text, stay.
 LOWER = np.arange(256, dtype=np.uint8)
