@@ -33,27 +33,30 @@ TIEBREAK = (
 )
 
 
-def _rank():
+def _rank(columns=ITEM_COLUMNS):
+    """Order of an item's records. The characteristics decide last, so they only matter, and are
+    only read, where they are among the wanted columns."""
+    ties = [c for c in TIEBREAK if c != "buscaItemCaracteristica" or c in columns]
     return F.struct(
         F.col("dataHoraAtualizacao").alias("t"),
         F.col("requested_at").alias("r"),
         F.col("request_id").alias("i"),
-        *[F.col(c) for c in TIEBREAK],
+        *[F.col(c) for c in ties],
     )
 
 
-def current_items(records: DataFrame, fetches: DataFrame) -> DataFrame:
-    """One row per non-NULL item code: its highest-ranked record (columns of the records)."""
+def current_items(records: DataFrame, fetches: DataFrame, columns=ITEM_COLUMNS) -> DataFrame:
+    """One row per non-NULL item code: the given columns of its highest-ranked record."""
     ranked = with_request_time(records.where(F.col("codigoItem").isNotNull()), fetches)
-    return _pick_current(ranked)
+    return _pick_current(ranked, columns)
 
 
-def _pick_current(ranked: DataFrame) -> DataFrame:
-    row = F.struct(*[F.col(c) for c in ITEM_COLUMNS])
+def _pick_current(ranked: DataFrame, columns=ITEM_COLUMNS) -> DataFrame:
+    row = F.struct(*[F.col(c) for c in columns])
     return (
         ranked.groupBy("codigoItem")
-        .agg(F.max_by(row, _rank()).alias("_row"))
-        .select(*[F.col("_row")[c].alias(c) for c in ITEM_COLUMNS])
+        .agg(F.max_by(row, _rank(columns)).alias("_row"))
+        .select(*[F.col("_row")[c].alias(c) for c in columns])
     )
 
 

@@ -28,13 +28,18 @@ CODE, CLASS_LABEL, GROUP = CLASS_HEADER
 _, PDM_LABEL, CLASS_TEXT = PDM_HEADER
 
 
-def current(spark: SparkSession, source: str) -> DataFrame:
-    """Current items (not written): the newest version of every item."""
+def current(spark: SparkSession, source: str, columns=versions.ITEM_COLUMNS) -> DataFrame:
+    """Current items (not written): the given columns of the newest version of every item."""
     return versions.current_items(
-        read_feed(spark, source, "item_records"), read_feed(spark, source, "item_fetches")
+        read_feed(spark, source, "item_records"), read_feed(spark, source, "item_fetches"), columns
     )
 
 
+def current_codes(spark: SparkSession, source: str) -> DataFrame:
+    """Item, PDM and class code of every current item."""
+    return current(spark, source, ("codigoItem", "codigoPdm", "codigoClasse"))
+
+
 # ---- versions -------------------------------------------------------------------------------
 
 def item_current(spark: SparkSession, source: str) -> DataFrame:
@@ -72,7 +77,7 @@ def group_status_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def suspended_share_by_class(spark: SparkSession, source: str) -> DataFrame:
     """Per class code: current items, items with a known flag, suspended ones and their share."""
-    out = current(spark, source).groupBy("codigoClasse").agg(
+    out = current(spark, source, ("codigoClasse", "itemSuspenso")).groupBy("codigoClasse").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.count("itemSuspenso").alias("n_known"),
         F.count_if(F.col("itemSuspenso")).alias("n_suspended"),
@@ -89,7 +94,7 @@ def top_pdms_per_class(spark: SparkSession, source: str, top: int = 10) -> DataF
     Items are counted per (class, PDM) first; the ranking window then sees one row per PDM.
     """
     counts = (
-        current(spark, source).where(F.col("codigoClasse").isNotNull())
+        current_codes(spark, source).where(F.col("codigoClasse").isNotNull())
         .groupBy("codigoClasse", "codigoPdm")
         .agg(F.count(F.lit(1)).alias("n_items"))
     )
@@ -111,7 +116,7 @@ def catalogue_tree(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.count_distinct("_pdm").alias("n_pdms"))
     )
     items = (
-        current(spark, source).where(F.col("codigoClasse").isNotNull())
+        current_codes(spark, source).where(F.col("codigoClasse").isNotNull())
         .groupBy(F.col("codigoClasse").alias("_class_code"))
         .agg(F.count_distinct("codigoItem").alias("n_items"))
     )
@@ -358,7 +363,7 @@ def approx_distinct_values(spark: SparkSession, source: str) -> DataFrame:
 def approx_items_per_pdm_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Per class: exact PDM count and approximate p50/p90/p99 of current items per PDM."""
     counts = (
-        current(spark, source).where(F.col("codigoClasse").isNotNull())
+        current_codes(spark, source).where(F.col("codigoClasse").isNotNull())
         .groupBy("codigoClasse", "codigoPdm")
         .agg(F.count(F.lit(1)).alias("c"))
     )
@@ -380,7 +385,7 @@ def frequent_characteristic_values(spark: SparkSession, source: str) -> DataFram
 def item_review_sample(spark: SparkSession, source: str, rate: float = 0.01, seed: int = 7) -> DataFrame:
     """About ``rate`` of each class's current items, never none, reproducible by seed."""
     return stratified_sample(
-        current(spark, source), "codigoItem", "codigoClasse", rate, seed,
+        current_codes(spark, source), "codigoItem", "codigoClasse", rate, seed,
         columns=["codigoItem", "codigoClasse", "codigoPdm"],
     )
 

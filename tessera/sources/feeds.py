@@ -1,22 +1,24 @@
 """Readers of the saved feeds: the page attempt logs, the item request log and item records.
 
-Each is read under its declared schema from ``<folder>/<name>.parquet``.
+Page and request logs are read under their declared schemas from ``<folder>/<name>.parquet``. Item
+records keep the columns and characteristic fields they were saved with, so that checks see what is
+missing and layers keep what is new.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.schemas import ITEM_FETCH, ITEM_RECORD, PAGE_ATTEMPT
+from tessera.schemas import ITEM_FETCH, PAGE_ATTEMPT
 
 _SCHEMAS = {
     "class_pages": PAGE_ATTEMPT,
     "pdm_pages": PAGE_ATTEMPT,
     "item_fetches": ITEM_FETCH,
-    "item_records": ITEM_RECORD,
 }
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One saved feed table, by name: class_pages, pdm_pages, item_fetches or item_records."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    reader = spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else spark.read
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
