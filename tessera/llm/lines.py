@@ -4,7 +4,7 @@ Every long line gives a hashed key for itself and for each way to leave out one
 share a key differ in one word at most: one replaced, added or missing. A key passes on only the
 earliest line behind it, so that a key with very many lines costs one row each. What the keys
 find is checked on the words themselves. Only distinct lines are keyed, and of those only lines
-that share their first or last words with another, as any pair one word apart does.
+that share almost their first or last half with another, as any pair one word apart does.
 """
 
 from __future__ import annotations
@@ -15,24 +15,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import texts
-from tessera.llm.steps import stored
+from tessera.llm.steps import release, stored
 
 _BREAK = np.arange(256) != 10
-END_WORDS = 4
+ENDS = ["short_head", "short_tail", "long_head", "long_tail"]
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _mixed(words: np.ndarray, at: np.ndarray, count: int) -> np.ndarray:
-    """Hash of ``count`` words from each place on."""
-    out = np.zeros(len(at), np.uint64)
-    for k in range(count):
-        out = (out ^ words[np.minimum(at + k, len(words) - 1)]) * _ODD
-        out ^= out >> np.uint64(29)
-    return out
+def _reach(words: np.ndarray) -> np.ndarray:
+    """The largest power of two that is at most half of all words but one."""
+    return 2 ** np.floor(np.log2(np.maximum(1, (words - 1) // 2))).astype(np.int64)
+
+
+def _ends(words: np.ndarray, head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """Hashes of the first and last words of each line, as many as it and its neighbours compare.
+
+    A line may be a word shorter or longer than the other, so its reach counts with one word less
+    and one more, too.
+    """
+    size = tail - head
+    out = []
+    for reach in (_reach(size - 1), _reach(size + 1)):
+        reach = np.minimum(reach, size)
+        out += [texts.range_hashes(words, head, head + reach), ~texts.range_hashes(words, tail - reach, tail)]
+    return np.stack(out, 1).view(np.int64)
 
 
 def _listed(docs: DataFrame, min_words: int) -> DataFrame:
-    """Lines of at least ``min_words`` words: place, hash, words, and hashes of both ends."""
+    """Lines of at least ``min_words`` words: place, hash, number of words and hashes of both ends."""
 
     def run(batches):
         for batch in batches:
@@ -53,14 +63,13 @@ def _listed(docs: DataFrame, min_words: int) -> DataFrame:
                     [
                         batch.column(0).take(pa.array(start + row)), pa.array(number),
                         pa.array(texts.hashes(data, first[keep], last[keep]).view(np.int64)), pa.array(tail - head),
-                        pa.array(_mixed(words, head, END_WORDS).view(np.int64)),
-                        pa.array(_mixed(words, tail - END_WORDS, END_WORDS).view(np.int64)),
+                        *(pa.array(x) for x in _ends(words, head, tail).T),
                     ],
-                    names=["doc_id", "line", "h", "words", "head", "tail"],
+                    names=["doc_id", "line", "h", "words", *ENDS],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, line long, h long, words long, head long, tail long"
+        run, "doc_id long, line long, h long, words long, " + ", ".join(f"{c} long" for c in ENDS)
     )
 
 
@@ -106,7 +115,7 @@ def one_word_apart(a: str, b: str) -> bool:
 def near_lines(distinct: DataFrame, docs: DataFrame, near_words: int) -> DataFrame:
     """``h`` of distinct lines that are one word apart from an earlier line."""
     long = distinct.where(F.col("words") >= near_words - 1)
-    ends = long.select("h", F.explode(F.array(F.xxhash64(F.lit(1), "head"), F.xxhash64(F.lit(2), "tail"))).alias("end"))
+    ends = long.select("h", F.explode(F.array_distinct(F.array(*ENDS))).alias("end"))
     met = ends.groupBy("end").agg(F.min("h").alias("a"), F.max("h").alias("b")).where("a < b").select("end")
     asked = long.join(ends.join(met, "end", "left_semi").select("h").distinct(), "h", "left_semi")
     wanted = asked.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line", "h")).alias("asked"))
@@ -122,7 +131,9 @@ def near_lines(distinct: DataFrame, docs: DataFrame, near_words: int) -> DataFra
     # a whole line meets lines that lack a word, and those without one word meet at the same word
     met = F.when(F.col("kind") == -1, -2).when(F.col("kind") == -2, -1).otherwise(F.col("kind"))
     found = keyed.withColumn("kind", met).join(least, ["key", "kind"]).where("earliest < first")
-    pairs = found.select("h", "earliest").distinct().join(content.select("h", "content"), "h")
+    found = stored(found.select("h", "earliest").distinct())
+    release(keyed)
+    pairs = found.join(content.select("h", "content"), "h")
     earlier = content.select(F.col("first").alias("earliest"), F.col("content").alias("other"))
 
     def checked(batches):
@@ -145,7 +156,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 5, near_words: int
     known = docs.where("doc_id is not null").select("doc_id", "text")
     listed = stored(_listed(known, min(min_words, near_words - 1)))
     distinct = stored(listed.groupBy("h").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), *[F.first(c).alias(c) for c in ("words", "head", "tail")]
+        F.min(F.struct("doc_id", "line")).alias("first"), *[F.first(c).alias(c) for c in ("words", *ENDS)]
     ))
     near = near_lines(distinct, known, near_words).withColumn("near", F.lit(True))
     verdict = stored(distinct.join(near, "h", "left").select("h", "first", F.coalesce("near", F.lit(False)).alias("near")))

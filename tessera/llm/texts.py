@@ -53,14 +53,19 @@ def spans(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> tuple[np.n
 
 
 def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span, whatever its place: differences of one running sum."""
-    powers = np.full(len(data) + 1, _BASE, np.uint64)
-    inverse = np.full(len(data) + 1, _INVERSE, np.uint64)
+    """A 64-bit hash of each byte span, whatever its place."""
+    return range_hashes(_BYTE_KEYS[data], starts, ends)
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of 64-bit values, from differences of one running sum."""
+    powers = np.full(len(values) + 1, _BASE, np.uint64)
+    inverse = np.full(len(values) + 1, _INVERSE, np.uint64)
     powers[:1] = inverse[:1] = 1
     np.cumprod(powers, out=powers)
     np.cumprod(inverse, out=inverse)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_KEYS[data] * powers[:-1], out=sums[1:])
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[:-1], out=sums[1:])
     h = (sums[ends] - sums[starts]) * inverse[starts]
     return (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
 
