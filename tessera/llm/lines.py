@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import texts
 from tessera.llm.steps import release, stored
+from tessera.operators.joins import fits_broadcast
 
 _BREAK = np.arange(256) != 10
 ENDS = ["short_head", "short_tail", "long_head", "long_tail"]
@@ -82,7 +83,7 @@ def _variants(lines: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             rows, keys, kinds = [], [], []
-            for _, _, data, offsets in texts.blocks(batch.column(1)):
+            for _, _, data, offsets in texts.blocks(batch.column(0)):
                 begin, end, firsts = texts.spans(data, offsets, texts.NOT_SPACE)
                 words = texts.hashes(data, begin, end)
                 for a, b in zip(firsts[:-1], firsts[1:], strict=True):
@@ -97,12 +98,11 @@ def _variants(lines: DataFrame) -> DataFrame:
             if rows:
                 at = pa.array(np.repeat(np.arange(len(rows)), rows))
                 yield pa.record_batch(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(kinds)), batch.column(0).take(at), batch.column(2).take(at)],
-                    names=["key", "kind", "h", "first"],
+                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(kinds)), batch.column(1).take(at)],
+                    names=["key", "kind", "place"],
                 )
 
-    place = "struct<doc_id: long, line: long>"
-    return lines.select("h", "content", "first").mapInArrow(run, f"key long, kind long, h long, first {place}")
+    return lines.select("content", "place").mapInArrow(run, "key long, kind long, place long")
 
 
 def one_word_apart(a: str, b: str) -> bool:
@@ -118,23 +118,27 @@ def near_lines(distinct: DataFrame, docs: DataFrame, near_words: int) -> DataFra
     ends = long.select("h", F.explode(F.array_distinct(F.array(*ENDS))).alias("end"))
     met = ends.groupBy("end").agg(F.min("h").alias("a"), F.max("h").alias("b")).where("a < b").select("end")
     asked = long.join(ends.join(met, "end", "left_semi").select("h").distinct(), "h", "left_semi")
+    asked = stored(asked.select("h", "first"))
     wanted = asked.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line", "h")).alias("asked"))
+    wanted = F.broadcast(wanted) if fits_broadcast(asked) else wanted
     one = F.explode("asked").alias("one")
     lines = F.split("text", "\n")
-    content = stored(
+    fetched = (
         docs.join(wanted, "doc_id").select("doc_id", lines.alias("lines"), one)
         .select("one.h", F.get("lines", F.col("one.line").cast("int")).alias("content"), F.struct("doc_id", "one.line").alias("first"))
         .groupBy("h").agg(F.min(F.struct("first", "content")).alias("x")).select("h", "x.content", "x.first")
     )
+    # places as single numbers in the order of the lines keep the many keys short
+    content = stored(fetched.orderBy("first").select("h", "content", F.monotonically_increasing_id().alias("place")))
     keyed = stored(_variants(content))
-    least = keyed.groupBy("key", "kind").agg(F.min("first").alias("earliest"))
+    least = keyed.groupBy(F.xxhash64("key", "kind").alias("key")).agg(F.min("place").alias("earliest"))
     # a whole line meets lines that lack a word, and those without one word meet at the same word
-    met = F.when(F.col("kind") == -1, -2).when(F.col("kind") == -2, -1).otherwise(F.col("kind"))
-    found = keyed.withColumn("kind", met).join(least, ["key", "kind"]).where("earliest < first")
-    found = stored(found.select("h", "earliest").distinct())
-    release(keyed)
-    pairs = found.join(content.select("h", "content"), "h")
-    earlier = content.select(F.col("first").alias("earliest"), F.col("content").alias("other"))
+    met = F.when(F.col("kind") == -1, -2).when(F.col("kind") == -2, -1).otherwise(F.col("kind")).cast("long")
+    found = keyed.select(F.xxhash64("key", met).alias("key"), "place").join(least, "key").where("earliest < place")
+    found = stored(found.select("place", "earliest").distinct())
+    release(asked, keyed)
+    pairs = found.join(content, "place")
+    earlier = content.select(F.col("place").alias("earliest"), F.col("content").alias("other"))
 
     def checked(batches):
         for batch in batches:
@@ -163,7 +167,10 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 5, near_words: int
     gone = listed.where(F.col("words") >= min_words).join(verdict, "h").where(
         F.col("near") | (F.struct("doc_id", "line") != F.col("first"))
     )
-    removed = stored(gone.groupBy("doc_id").agg(F.collect_set("line").alias("gone")))
+    gone = stored(gone.select("doc_id", "line").distinct())
+    release(listed, distinct, verdict)
+    removed = gone.groupBy("doc_id").agg(F.collect_list("line").alias("gone"))
+    removed = F.broadcast(removed) if fits_broadcast(gone) else removed
 
     def run(batches):
         for batch in batches:
