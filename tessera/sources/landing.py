@@ -117,21 +117,29 @@ def read_parquet_landing(
 
 
 def skipped_files(spark: SparkSession, path: str, scanned: DataFrame) -> DataFrame:
-    """Files of a Parquet folder that a corrupt-tolerant scan skipped: ``file_path``.
+    """Files of a Parquet folder that a corrupt-tolerant scan skipped in whole or part: ``file_path``.
 
-    ``scanned`` is the tolerant scan of ``path``. Files that gave it no row are found by
-    anti-joining the folder listing with the scan's ``_metadata.file_path``; only those few are
-    then opened one by one, so that a valid but empty Parquet file is not reported.
+    ``scanned`` is the tolerant scan of ``path``. The rows it gives of each file are compared with
+    the number in the file's footer, which a scan without columns reports. Files that show in
+    neither scan are opened one by one, so that a valid but empty file is not reported.
     """
+    file = F.col("_metadata.file_path").alias("file_path")
+    # the digest makes the scan decode every column, as damage may lie in any of them
+    read = scanned.groupBy(file).agg(F.count(F.lit(1)).alias("n_read"), F.bit_xor(F.xxhash64(*scanned.columns)).alias("digest"))
+    footers = spark.read.schema(scanned.schema).option("ignoreCorruptFiles", "true").parquet(path)
+    stated = footers.groupBy(file).agg(F.count(F.lit(1)).alias("n_stated"))
     listed = spark.createDataFrame([(f,) for f in workspace.list_files(spark, path)], "file_path string")
-    seen = scanned.select(F.col("_metadata.file_path").alias("file_path")).distinct()
-    silent = [r["file_path"] for r in listed.join(seen, "file_path", "left_anti").collect()]
+    short = listed.join(stated, "file_path", "left").join(read, "file_path", "left").where(
+        "n_stated is null or digest is null or n_read < n_stated"
+    )
     bad = []
-    for f in silent:
+    for row in short.select("file_path", "n_stated").collect():
         try:
-            spark.read.parquet(f).schema
+            damaged = row["n_stated"] is not None or not spark.read.parquet(row["file_path"]).schema
         except Exception:
-            bad.append(f)
+            damaged = True
+        if damaged:
+            bad.append(row["file_path"])
     return spark.createDataFrame([(b,) for b in sorted(bad)], "file_path string")
 
 

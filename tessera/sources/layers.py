@@ -66,9 +66,12 @@ def write_layer(
     path: str,
     replace_schema: bool = False,
     fmt: str = "parquet",
+    label: str = "",
 ) -> str:
     """Replace a layer table in full and return the committed version folder.
 
+    The folder's name ends in ``-label`` if one is given, so that both are committed at once.
+
     Raises ``SchemaChangeRefused`` when the table exists with another schema and
     ``replace_schema`` is False; the table is then left unchanged.
     """
@@ -88,7 +91,7 @@ def write_layer(
                 f"layer {path} has schema {_shape(stored)}; refusing {_shape(df.schema)}"
             )
     seq = (commits[-1][0] + 1) if commits else 1
-    version = f"v{seq:020d}-{uuid.uuid4().hex[:8]}"
+    version = f"v{seq:020d}-{uuid.uuid4().hex[:8]}" + (f"-{label}" if label else "")
     df.write.format(fmt).mode("errorifexists").save(f"{path}/{version}")
     if not workspace.write_text_file(spark, f"{path}/{_COMMITS}/{seq:020d}", version):
         raise RuntimeError(f"another writer committed version {seq} of {path} first")

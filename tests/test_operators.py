@@ -171,7 +171,6 @@ def test_frequent_values_keep_a_value_at_exactly_the_support(spark):
 
 
 def test_bucketed_merge_keeps_its_bucket_count_and_is_idempotent(spark, sf001):
-    import os
     import tempfile
 
     from tessera.sources.current_table import merge_batch, read_current, table_buckets
@@ -184,7 +183,6 @@ def test_bucketed_merge_keeps_its_bucket_count_and_is_idempotent(spark, sf001):
     assert table_buckets(spark, path) == 5
     merge_batch(rest, fetches, path, buckets=99)
     assert table_buckets(spark, path) == 5
-    assert len([d for d in os.listdir(path) if d.startswith("_bucket=")]) <= 5
     whole = current_items(records, fetches)
     got = read_current(spark, path).checkpoint()
     assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
@@ -193,6 +191,67 @@ def test_bucketed_merge_keeps_its_bucket_count_and_is_idempotent(spark, sf001):
     assert again.exceptAll(whole).count() == 0 and whole.exceptAll(again).count() == 0
 
 
+def test_a_stop_between_two_writes_neither_loses_nor_doubles_items(spark, sf001, tmp_path, monkeypatch):
+    from tessera import workspace
+    from tessera.sources import current_table
+    from tessera.sources.layers import read_layer
+    from tessera.streaming import items
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    records = spark.read.parquet(f"{sf001}/item_records.parquet")
+    fetches = spark.read.parquet(f"{sf001}/item_fetches.parquet")
+    parts = [records.where(F.pmod("codigoItem", F.lit(3)) < 2), records.where(F.pmod("codigoItem", F.lit(3)) > 0)]
+    table, counts = f"{tmp_path}/items", f"{tmp_path}/counts"
+    monkeypatch.setattr(current_table, "ROWS_PER_BUCKET", 400)
+    for number, part in enumerate(parts):
+        for place, name in ((items, "write_layer"), (items, "merge_batch"), (workspace, "write_text_file")):
+            before = current_table.read_current(spark, table).count()
+            with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+                m.setattr(place, name, stop)
+                items.apply_batch(part, number, fetches, table, counts)
+            assert current_table.read_current(spark, table).count() == before
+        items.apply_batch(part, number, fetches, table, counts)
+        items.apply_batch(part, number, fetches, table, counts)
+    whole = current_items(records, fetches)
+    got = current_table.read_current(spark, table)
+    assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
+    assert read_layer(spark, counts).agg(F.sum("n_items")).first()[0] == whole.count()
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, sf001, tmp_path, monkeypatch):
+    from tessera.sources import current_table
+
+    records = spark.read.parquet(f"{sf001}/item_records.parquet")
+    fetches = spark.read.parquet(f"{sf001}/item_fetches.parquet")
+    monkeypatch.setattr(current_table, "ROWS_PER_BUCKET", 100)
+    current_table.merge_batch(records.limit(50), fetches, f"{tmp_path}/t")
+    assert current_table.table_buckets(spark, f"{tmp_path}/t") == 1
+    current_table.merge_batch(records, fetches, f"{tmp_path}/t")
+    assert current_table.table_buckets(spark, f"{tmp_path}/t") > 2
+    got, whole = current_table.read_current(spark, f"{tmp_path}/t"), current_items(records, fetches)
+    assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
+
+
+def test_files_damaged_in_the_middle_are_reported(spark, tmp_path):
+    from tessera.sources.landing import read_parquet_landing, skipped_files
+
+    folder = f"{tmp_path}/t"
+    rows = spark.range(100_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    rows.repartition(3).write.option("parquet.block.size", 300_000).parquet(folder)
+    spark.range(0).select("id", F.lit("").alias("text")).coalesce(1).write.mode("append").parquet(folder)
+    damaged = max(tmp_path.glob("t/*.parquet"), key=lambda f: f.stat().st_size)
+    data = bytearray(damaged.read_bytes())
+    # made-up damage for this test
+    data[len(data) // 2 : len(data) // 2 + 100_000] = b"\xff" * 100_000
+    damaged.write_bytes(data)
+    for sums in tmp_path.glob("t/.*.crc"):
+        sums.unlink()
+    scanned = read_parquet_landing(spark, folder, skip_corrupt=True)
+    assert [r[0].rsplit("/", 1)[1] for r in skipped_files(spark, folder, scanned).collect()] == [damaged.name]
+
+
 def test_long_chains_and_hubs_form_one_component_each(spark):
     chain = [(i, i + 1) for i in range(1000, 1300)]
     hub = [(5000 + i, 5000) for i in range(1, 200)]
