@@ -13,6 +13,7 @@ of parts is compared in a task of its own. Tasks return sums and spanning links,
 from __future__ import annotations
 
 import math
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,17 +50,24 @@ def _unit(column: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(1, keepdims=True))
 
 
+@cache
+def _projections(width: int, directions: int, tables: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Random directions, their shifts and a first hash for each table; the same in every task."""
+    rng = np.random.default_rng(3)
+    lines = np.rint(rng.normal(size=(width, directions * tables)) * 2**16)
+    shift = rng.integers(0, int(STEP * 2**36), directions * tables)
+    return lines, shift, rng.integers(0, 1 << 63, tables).astype(np.uint64)
+
+
 def _steps(unit: np.ndarray, directions: int, tables: int) -> np.ndarray:
     """Bucket hash of every row in every table.
 
     Both factors are whole numbers, so the products are exact and do not depend on how rows are
     batched; a pair can then tell in which tables it meets.
     """
-    rng = np.random.default_rng(3)
-    lines = np.rint(rng.normal(size=(unit.shape[1], directions * tables)) * 2**16)
-    shift = rng.integers(0, int(STEP * 2**36), directions * tables)
+    lines, shift, seeds = _projections(unit.shape[1], directions, tables)
     steps = np.floor((np.rint(unit * 2**20) @ lines + shift) / (STEP * 2**36)).astype(np.int64).view(np.uint64)
-    keys = np.tile(rng.integers(0, 1 << 63, tables).astype(np.uint64), (len(unit), 1))
+    keys = np.tile(seeds, (len(unit), 1))
     for k in range(directions):
         keys = (keys ^ steps[:, k * tables : (k + 1) * tables]) * np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(29)
@@ -136,6 +144,8 @@ def linked(nodes: DataFrame, cosine: float, found: float) -> DataFrame:
         if not rows.column("own")[0].as_py():
             close &= part[:, None] != part
         some = np.flatnonzero(close.any(1))
+        if not len(some):
+            return node[some], node[some], copies[some]
         close = close[np.ix_(some, some)]
         steps = _steps(unit[some], directions, tables)
         table = rows.column("tab")[0].as_py()
