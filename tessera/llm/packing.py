@@ -13,6 +13,7 @@ import itertools
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,7 @@ PACK_SCHEMA = (
 )
 
 
+@cache
 def rank_file_encoder(path: str) -> Callable[[str], list[int]]:
     """An encoder from a rank file, which has a base64 token and its id on each line."""
     import tiktoken
@@ -141,8 +143,9 @@ def packed(docs: DataFrame, vocabulary: str | None = None, length: int = 2048, e
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = encode(text.as_py() or "")
-                waiting.append(Piece(doc, 0, np.array([*ids, end_id], np.int32)))
-                size += len(ids) + 1
+                ids.append(end_id)
+                waiting.append(Piece(doc, 0, np.array(ids, np.int32)))
+                size += len(ids)
                 if size >= group_ids:
                     yield from written(waiting)
                     waiting, size = [], 0
