@@ -29,13 +29,16 @@ def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in the order of the source mix."""
-    return mixing.in_order(mixing.mix(docs, mixing.tempered_weights(docs))).select(*docs.columns)
+    """Put the documents in the order of the source mix, and keep their places in it."""
+    return mixing.in_order(mixing.mix(docs, mixing.tempered_weights(docs)))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn the documents into packed token ids."""
-    return packing.packed(docs)
+    """Turn the documents into packed token ids, numbered along the source mix.
+
+    Files are not read back in the order they were written, so the places restore it.
+    """
+    return packing.numbered(packing.packed(mixing.in_order(docs)))
 
 
 STAGES = [

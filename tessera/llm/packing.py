@@ -3,7 +3,8 @@
 Documents are tokenised and packed on the executors, in groups of bounded size. Whole sequences
 are cut off a longer document first; nothing is lost, and its pieces name the document and their
 place in it. The rest, longest first, goes where it fits best: into the open sequence with the
-least room that is enough, found in a segment tree over the amounts of room.
+least room that is enough, found in a segment tree over the amounts of room. The sequences of a
+group then follow the order in which their longest pieces came.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # The split pattern that belongs to the byte-level vocabulary files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -78,16 +80,20 @@ class Piece:
     doc: int | None
     offset: int
     ids: np.ndarray
+    place: int = 0
 
 
 def pack(docs: list[Piece], length: int) -> list[list[Piece]]:
-    """Sequences of pieces, each at most ``length`` ids in all; no id is lost or repeated."""
+    """Sequences of pieces, each at most ``length`` ids in all; no id is lost or repeated.
+
+    They are in the order of the places of their first pieces, which are their longest.
+    """
     packs, rest = [], []
     for d in docs:
         whole = len(d.ids) // length * length
-        packs += [[Piece(d.doc, d.offset + i, d.ids[i : i + length])] for i in range(0, whole, length)]
+        packs += [[Piece(d.doc, d.offset + i, d.ids[i : i + length], d.place)] for i in range(0, whole, length)]
         if len(d.ids) > whole:
-            rest.append(Piece(d.doc, d.offset + whole, d.ids[whole:]))
+            rest.append(Piece(d.doc, d.offset + whole, d.ids[whole:], d.place))
     tree = RoomTree(length)
     for piece in sorted(rest, key=lambda p: -len(p.ids)):
         room, number = tree.take(len(piece.ids)) or (length, len(packs))
@@ -96,7 +102,7 @@ def pack(docs: list[Piece], length: int) -> list[list[Piece]]:
         packs[number].append(piece)
         if room > len(piece.ids):
             tree.put(room - len(piece.ids), number)
-    return packs
+    return sorted(packs, key=lambda pieces: pieces[0].place)
 
 
 def _rows(packs: list[list[Piece]], length: int, pad: int) -> pa.RecordBatch:
@@ -134,7 +140,8 @@ def packed(docs: DataFrame, vocabulary: str | None = None, length: int = 2048, e
     folder that TOKENIZER_DIR names there. Each text ends with ``end_id``, which also fills the space that stays free. ``segment_ends`` gives where each piece ends,
     ``position_ids`` starts again at 0 for each piece, and ``doc_ids`` and ``doc_offsets`` say
     which ids of which document it holds. A null or empty text is one ``end_id``. Documents are
-    packed in groups of about ``group_ids`` ids, which bounds memory.
+    packed in groups of about ``group_ids`` ids, which bounds memory; each group holds documents that
+    follow each other in ``docs``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = rank_file_encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
@@ -144,7 +151,7 @@ def packed(docs: DataFrame, vocabulary: str | None = None, length: int = 2048, e
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = encode(text.as_py() or "")
                 ids.append(end_id)
-                waiting.append(Piece(doc, 0, np.array(ids, np.int32)))
+                waiting.append(Piece(doc, 0, np.array(ids, np.int32), len(waiting)))
                 size += len(ids)
                 if size >= group_ids:
                     yield from written(waiting)
@@ -158,6 +165,11 @@ def packed(docs: DataFrame, vocabulary: str | None = None, length: int = 2048, e
     return docs.select("doc_id", "text").mapInArrow(run, PACK_SCHEMA)
 
 
+def numbered(packs: DataFrame) -> DataFrame:
+    """Add ``sequence``, a number that grows along the rows, with gaps, and outlasts their order."""
+    return packs.withColumn("sequence", F.monotonically_increasing_id())
+
+
 def packed_documents(spark, folder: str) -> DataFrame:
     """All documents as packed token ids."""
     return packed(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -172,6 +172,20 @@ def test_mix_keeps_shares_and_rows(spark):
         mixing.mix(docs, {"a": 1})
 
 
+def test_packed_sequences_follow_the_mix(spark, data_dir):
+    rows = [(i, sentence(i, 60), "small" if i % 11 == 0 else "large") for i in range(3300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    (_, mixed), (_, packed) = corpus_pipeline.STAGES[-2:]
+    # files come back in another order than they were written
+    read = mixed(spark, docs, data_dir).repartition(5, "doc_id")
+    out = packed(spark, read, data_dir).orderBy("sequence").collect()
+    assert len({r.sequence for r in out}) == len(out)
+    share = 300**0.5 / (300**0.5 + 3000**0.5)
+    ids = [d for r in out for d in r.doc_ids]
+    for n in (400, 800, 1200):
+        assert abs(sum(d % 11 == 0 for d in ids[:n]) / n - share) < 0.06
+
+
 def test_packs_hold_every_token_once(docs, rows):
     out = packing.packed(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), length=128).collect()
     found = {}
