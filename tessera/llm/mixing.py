@@ -1,70 +1,82 @@
 """Interleaving of sources by target weight, as Pfair scheduling does with tasks.
 
-Each source is cut into blocks. Its j-th block is released at floor((j - 1) / w) and due at
-ceil(j / w), where w is the source's share; every slot goes to the released block with the
-earliest deadline. At any point each source is then less than one block from its share. Weights
-are whole numbers, so the pattern repeats after as many slots as they sum to. Only that pattern
-is computed on the driver, once for each set of sources that still have blocks; documents are
-numbered and placed by joins.
+Each source is cut into blocks. In an ideal flow all sources advance at once, each at its exact
+share, and when one ends the others share its part. A block is released in the slot in which the
+flow begins it and due when the flow ends it; every slot goes to the released block with the
+earliest deadline. That meets all deadlines, so at any point each source is less than one block
+from its share, whatever the weights. One task writes the sources of all slots as a table and
+holds one block of each source at a time; documents are numbered and placed by joins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
-from math import ceil, floor, gcd
+from heapq import heapify, heappop, heappush
+from itertools import batched
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.steps import stored
 from tessera.operators.joins import small_side
 
-# Slots after which the pattern of a mix repeats, at most; weights are rounded to such shares.
-FRAME = 1000
 # Documents of a source are numbered in parts of about this many.
 PART_ROWS = 4_000
 
 
-def whole_weights(weights: Mapping, frame: int = FRAME) -> dict:
-    """Weights as whole numbers that sum to about ``frame``, none of them below 1."""
-    total = sum(weights.values())
-    if any(w <= 0 for w in weights.values()):
-        raise ValueError("weights must be positive")
-    whole = {s: max(1, round(w * frame / total)) for s, w in weights.items()}
-    common = gcd(*whole.values()) if whole else 1
-    return {s: w // common for s, w in whole.items()}
-
-
-def pattern(weights: Mapping) -> list:
-    """The source of every slot until the pattern repeats, by earliest deadline first."""
-    total = sum(weights.values())
-    share = {s: Fraction(w, total) for s, w in weights.items()}
-    done, slots = dict.fromkeys(weights, 0), []
-    for slot in range(total):
-        ready = [s for s in share if done[s] < weights[s] and floor(done[s] / share[s]) <= slot]
-        chosen = min(ready, key=lambda s: (ceil((done[s] + 1) / share[s]), str(s)))
-        done[chosen] += 1
-        slots.append(chosen)
-    return slots
-
+def schedule(weights: list, blocks: list[int]) -> Iterator[tuple[int, int]]:
+    """The source and the number of its block for every slot; each source has at least one block.
 
-def _numbered(docs: DataFrame, source: str, order: str, sizes: Mapping) -> DataFrame:
+    Times are exact: weights become whole numbers of any size.
+    """
+    exact = [Fraction(w) for w in weights]
+    scale = lcm(*(w.denominator for w in exact))
+    whole = [int(w * scale) for w in exact]
+    # once the flow has passed ends[k], the first k + 1 sources of this order are over
+    order = sorted(range(len(whole)), key=lambda i: blocks[i] / whole[i])
+    ends = [blocks[i] / whole[i] for i in order]
+    over, active = [0], [sum(whole)]
+    for i in order:
+        over.append(over[-1] + blocks[i])
+        active.append(active[-1] - whole[i])
+
+    def times_whole(i: int, done: int) -> int:
+        """When the flow has passed ``done`` blocks of a source, in slots times its weight."""
+        k = min(bisect_left(ends, done / whole[i]), len(ends) - 1)
+        return over[k] * whole[i] + done * active[k]
+
+    done = [0] * len(whole)
+    waiting, ready = [(0, i) for i in range(len(whole))], []
+    heapify(waiting)
+    for slot in range(sum(blocks)):
+        while waiting and waiting[0][0] <= slot:
+            i = heappop(waiting)[1]
+            heappush(ready, (-(-times_whole(i, done[i] + 1) // whole[i]), i))
+        i = heappop(ready)[1]
+        yield i, done[i]
+        done[i] += 1
+        if done[i] < blocks[i]:
+            heappush(waiting, (times_whole(i, done[i]) // whole[i], i))
+
+
+def _numbered(docs: DataFrame, order: str) -> DataFrame:
     """Add ``_row``, the place of each document in a fixed random order of its source.
 
-    Each source is numbered in parts, and a part starts after the rows of those before it.
+    Each source is numbered in ``_parts`` parts, and a part starts after the rows of those before it.
     """
-    parts = F.lit(1)
-    for name, n in sizes.items():
-        parts = F.when(F.col(source).eqNullSafe(F.lit(name)), F.lit(1 + n // PART_ROWS)).otherwise(parts)
-    keyed = docs.withColumn("_mix", F.xxhash64(order)).withColumn("_part", F.pmod("_mix", parts))
-    before = Window.partitionBy(source).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = keyed.groupBy(source, "_part").agg(F.count(F.lit(1)).alias("_n")).select(
-        F.col(source).alias("_s"), F.col("_part").alias("_p"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
+    keyed = docs.withColumn("_mix", F.xxhash64(order)).withColumn("_part", F.pmod("_mix", "_parts"))
+    before = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = keyed.groupBy("_source", "_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_source", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
     )
-    within = Window.partitionBy(source, "_part").orderBy("_mix", order)
+    within = Window.partitionBy("_source", "_part").orderBy("_mix", order)
     return keyed.withColumn("_at", F.row_number().over(within) - 1).join(
-        small_side(offsets), F.col(source).eqNullSafe(F.col("_s")) & (F.col("_part") == F.col("_p"))
-    ).withColumn("_row", F.col("_off") + F.col("_at")).drop("_s", "_p", "_off", "_at", "_part", "_mix")
+        small_side(offsets), ["_source", "_part"]
+    ).withColumn("_row", F.col("_off") + F.col("_at"))
 
 
 def mix(docs: DataFrame, weights: Mapping, source: str = "source", order: str = "doc_id",
@@ -73,43 +85,33 @@ def mix(docs: DataFrame, weights: Mapping, source: str = "source", order: str =
 
     ``weights`` gives every source of ``docs`` (null counts as one) a positive weight; a source
     without a weight is an error, since its documents would have no place. All documents stay.
-    When a source ends, the others share its part in proportion, from the next repeat on.
+    When a source ends, the others share its part in proportion.
     """
     session, docs = docs.sparkSession, docs.drop("slot", "slot_row")
     sizes = {r[0]: r[1] for r in docs.groupBy(source).count().collect()}  # one row per weighted source
     if missing := sizes.keys() - weights.keys():
         raise ValueError(f"sources without a weight: {sorted(map(str, missing))[:10]}")
-    whole = whole_weights({s: weights[s] for s in sizes}) if sizes else {}
-    blocks = {s: -(-n // block_rows) for s, n in sizes.items()}
-    # a source takes part in repeats 0 .. ends - 1
-    ends = {s: -(-blocks[s] // whole[s]) for s in sizes}
-    places, first, start = [], 0, 0
-    for last in sorted(set(ends.values())):
-        active = {s: w for s, w in whole.items() if ends[s] >= last}
-        seen = dict.fromkeys(active, 0)
-        for slot, s in enumerate(pattern(active)):
-            places.append((s, first, last, seen[s], start + slot, sum(active.values())))
-            seen[s] += 1
-        start += (last - first) * sum(active.values())
-        first = last
-    table = session.createDataFrame(
-        places, f"_s {docs.schema[source].dataType.simpleString()}, _first long, _last long, _nth long, _start long, _step long"
-    )
-    share = session.createDataFrame(
-        [(s, w) for s, w in whole.items()], f"_s {docs.schema[source].dataType.simpleString()}, _w long"
-    )
-    block = F.floor(F.col("_row") / block_rows)
-    rows = _numbered(docs, source, order, sizes).join(F.broadcast(share), F.col(source).eqNullSafe(F.col("_s"))).drop("_s")
-    rows = rows.withColumn("_round", F.floor(block / F.col("_w"))).withColumn("_k", block % F.col("_w")).drop("_w")
-    placed = rows.join(
-        F.broadcast(table),
-        F.col(source).eqNullSafe(F.col("_s")) & (F.col("_k") == F.col("_nth"))
-        & (F.col("_round") >= F.col("_first")) & (F.col("_round") < F.col("_last")),
+    if any(weights[s] <= 0 for s in sizes):
+        raise ValueError("weights must be positive")
+    names = sorted(sizes, key=lambda s: (s is not None, str(s)))
+    shares, blocks = [weights[s] for s in names], [-(-sizes[s] // block_rows) for s in names]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slot = 0
+        for some in batched(schedule(shares, blocks) if any(len(b) for b in batches) else (), 100_000):
+            columns = [*zip(*some, strict=True), range(slot, slot + len(some))]
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["_source", "_block", "slot"])
+            slot += len(some)
+
+    slots = stored(session.range(0, 1, 1, 1).mapInArrow(run, "_source long, _block long, slot long"))
+    sources = session.createDataFrame(
+        [(s, i, 1 + sizes[s] // PART_ROWS) for i, s in enumerate(names)],
+        f"_s {docs.schema[source].dataType.simpleString()}, _source long, _parts long",
     )
-    return placed.select(
-        *docs.columns,
-        (F.col("_start") + (F.col("_round") - F.col("_first")) * F.col("_step")).alias("slot"),
-        (F.col("_row") % block_rows).cast("int").alias("slot_row"),
+    rows = docs.join(F.broadcast(sources), F.col(source).eqNullSafe(F.col("_s")))
+    rows = _numbered(rows, order).withColumn("_block", F.floor(F.col("_row") / block_rows))
+    return rows.join(small_side(slots), ["_source", "_block"]).select(
+        *docs.columns, "slot", (F.col("_row") % block_rows).cast("int").alias("slot_row")
     )
 
 

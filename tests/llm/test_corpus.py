@@ -172,6 +172,31 @@ def test_mix_keeps_shares_and_rows(spark):
         mixing.mix(docs, {"a": 1})
 
 
+@pytest.mark.parametrize("sizes, weights", [
+    ([250_000] + [25_000] * 20, [2000.0] + [400_000**0.5] * 20),
+    ([1 + i % 97 for i in range(2000)], [(1 + i % 900) ** 0.5 for i in range(2000)]),
+    ([40, 7, 300], [1, 1e-3, 1e6]),
+])
+def test_no_source_is_a_block_off_its_exact_share(sizes, weights):
+    seen, total, n = np.zeros(len(sizes)), sum(weights), 0
+    share = np.array(weights) / total
+    first_end = min(np.array(sizes) / share)
+    for n, (s, block) in enumerate(mixing.schedule(weights, sizes), 1):
+        assert block == seen[s]
+        seen[s] += 1
+        if n <= first_end and n % 7 == 0:
+            assert np.abs(seen - n * share).max() < 1 + 1e-6
+    assert n == sum(sizes) and (seen == sizes).all()
+
+
+def test_mix_takes_many_sources(spark):
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), (F.sqrt("id") * 20).cast("int").cast("string").alias("source"))
+    out = mixing.mix(docs, mixing.tempered_weights(docs), block_rows=2)
+    assert out.select("doc_id").distinct().count() == out.count() == 6000
+    blocks = out.groupBy("slot").agg(F.count_distinct("source").alias("n"), F.max("slot_row").alias("last"))
+    assert blocks.where("n > 1 or last > 1").count() == 0
+
+
 def test_packed_sequences_follow_the_mix(spark, data_dir):
     rows = [(i, sentence(i, 60), "small" if i % 11 == 0 else "large") for i in range(3300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
