@@ -1,7 +1,8 @@
 """Lines that repeat earlier ones, in full or but for one word.
 
-Every long line gives a hashed key for itself and for each way to leave out one word. Lines that
-share a key differ in one word at most: one replaced, added or missing. A key passes on only the
+Every line gives a hashed key for itself and for each way to leave out one word. Lines that share
+a key differ in one word at most: one replaced, added or missing. Another word must be left that
+both have, so two different lines of one word never repeat each other. A key passes on only the
 earliest line behind it, so that a key with very many lines costs one row each. What the keys
 find is checked on the words themselves. Only distinct lines are keyed, and of those only lines
 that share almost their first or last half with another, as any pair one word apart does.
@@ -92,6 +93,8 @@ def _variants(lines: DataFrame) -> DataFrame:
                     sums = np.r_[np.zeros(1, np.uint64), np.cumsum(own * power[:-1])]
                     moved = np.r_[np.zeros(1, np.uint64), np.cumsum(own[1:] * power[: len(own) - 1])]
                     without = sums[:-1] + moved[-1] - moved
+                    if len(own) == 1:  # nothing would be left, so it meets only the same word
+                        without = sums[-1:]
                     keys += [sums[-1:], without, without]
                     kinds += [np.array([-1]), np.full(len(own), -2), np.arange(len(own))]
                     rows.append(1 + 2 * len(own))
@@ -106,8 +109,13 @@ def _variants(lines: DataFrame) -> DataFrame:
 
 
 def one_word_apart(a: str, b: str) -> bool:
-    """True if one word replaced, added or left out turns one line into the other, or none."""
+    """True if one word replaced, added or left out turns one line into the other, or none.
+
+    Lines without a common word are never one word apart.
+    """
     x, y = sorted((a.split(), b.split()), key=len)
+    if not x or len(y) == 1:
+        return x == y
     same = next((i for i, (p, q) in enumerate(zip(x, y)) if p != q), len(x))
     return len(y) - len(x) <= 1 and x[same + (len(x) == len(y)) :] == y[same + 1 :]
 
@@ -148,17 +156,17 @@ def near_lines(distinct: DataFrame, docs: DataFrame, near_words: int) -> DataFra
     return pairs.join(earlier, "earliest").select("h", "content", "other").mapInArrow(checked, "h long").distinct()
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = 5, near_words: int = 10) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_words: int = 1, near_words: int = 1) -> DataFrame:
     """``doc_id, n_lines, n_removed, text`` without lines that an earlier line repeats.
 
-    Earlier means a smaller ``doc_id``, then an earlier place in the text. Lines of at least
-    ``min_words`` words go if an equal line comes earlier, and lines of at least ``near_words``
-    words also if an earlier one differs in one word (of which the shorter may have one less).
-    Shorter and empty lines stay. A null text stays null; rows without an id stay as they are, and
+    Earlier means a smaller ``doc_id``, then an earlier place in the text. A line goes if an equal
+    one comes earlier, or one that differs in one word. Blank lines stay. To spare short lines,
+    ``min_words`` gives the least words of a line that goes for an equal one, and ``near_words``
+    those of a line that goes for one a word apart (of which the shorter may have one less). A null text stays null; rows without an id stay as they are, and
     rows with one id are taken as copies of one document.
     """
     known = docs.where("doc_id is not null").select("doc_id", "text")
-    listed = stored(_listed(known, min(min_words, near_words - 1)))
+    listed = stored(_listed(known, max(1, min(min_words, near_words - 1))))
     distinct = stored(listed.groupBy("h").agg(
         F.min(F.struct("doc_id", "line")).alias("first"), *[F.first(c).alias(c) for c in ("words", *ENDS)]
     ))

@@ -235,10 +235,32 @@ def test_lines_go_when_an_earlier_one_is_a_word_apart(spark):
     ]
     out = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     kept = {r.doc_id: r.text for r in out.collect()}
-    assert kept == dict(rows) | {2: "\nshort line", 3: "", 4: ""}
+    assert kept == dict(rows) | {2: "\nshort line", 3: "", 4: "", 5: ""}
     assert lines.one_word_apart("a b c", "a c") and not lines.one_word_apart("a b c", "c b a")
 
 
+def test_short_lines_go_like_long_ones(spark):
+    rng = np.random.default_rng(8)
+    made = [[[f"w{w}" for w in rng.integers(0, 30, rng.integers(0, 7))] for _ in range(12)] for _ in range(40)]
+    texts = ["\n".join(" ".join(line) + " " * rng.integers(0, 2) for line in text) for text in made]
+
+    def near(x, y):
+        return x == y or len(x) == len(y) > 1 and sum(a != b for a, b in zip(x, y)) == 1 or any(
+            p and p == q[:i] + q[i + 1 :] for p, q in ((x, y), (y, x)) for i in range(len(q)))
+
+    seen, wanted = [], {}
+    for doc, text in enumerate(texts):
+        kept = []
+        for line in text.split("\n"):
+            if not line.strip() or not any(near(line.split(), other) for other in seen):
+                kept.append(line)
+            if line.strip():
+                seen.append(line.split())
+        wanted[doc] = "\n".join(kept)
+    out = lines.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in out.collect()} == wanted
+
+
 def test_vector_links_equal_all_cosines(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(40, 16))
