@@ -160,10 +160,11 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 1, near_words: int
     """``doc_id, n_lines, n_removed, text`` without lines that an earlier line repeats.
 
     Earlier means a smaller ``doc_id``, then an earlier place in the text. A line goes if an equal
-    one comes earlier, or one that differs in one word. Blank lines stay. To spare short lines,
-    ``min_words`` gives the least words of a line that goes for an equal one, and ``near_words``
-    those of a line that goes for one a word apart (of which the shorter may have one less). A null text stays null; rows without an id stay as they are, and
-    rows with one id are taken as copies of one document.
+    one comes earlier, or one that differs in one word and shares another. Blank lines stay. To
+    spare short lines, ``min_words`` gives the least words of a line that goes for an equal one, and
+    ``near_words`` those of a line that goes for one a word apart (of which the shorter may have one
+    less). A null text stays null; rows without an id stay as they are, and rows with one id are
+    taken as copies of one document.
     """
     known = docs.where("doc_id is not null").select("doc_id", "text")
     listed = stored(_listed(known, max(1, min(min_words, near_words - 1))))
