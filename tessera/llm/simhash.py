@@ -24,6 +24,7 @@ from tessera.llm import texts
 from tessera.llm.runs import whole_runs
 from tessera.llm.steps import stored
 from tessera.operators.components import connected_components
+from tessera.operators.joins import small_side
 
 BITS = 64
 # Rows of one key that are compared with each other in one go; longer runs are searched.
@@ -164,4 +165,10 @@ def keep_first(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
     One row stays of each group; of repeated rows with its id, also one. Rows without an id stay.
     """
     dropped = near_duplicates(docs, words, distance).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    kept = docs.join(dropped, "doc_id", "left_anti")
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    repeated = small_side(repeated)
+    one_each = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(one_each)

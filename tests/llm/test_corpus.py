@@ -93,6 +93,13 @@ def test_fingerprints_and_groups(docs, rows):
         assert row.component_id == group[row.doc_id]
 
 
+def test_repeated_rows_leave_one(spark):
+    one, other = sentence(21, 80), sentence(22, 80)
+    rows = [(1, one), (1, one), (1, one), (2, one), (2, one), (3, other), (None, one), (None, one)]
+    out = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert Counter(map(tuple, out.collect())) == Counter([(1, one), (3, other), (None, one), (None, one)])
+
+
 @pytest.mark.parametrize("count", [10, 10**7, 10**12])
 def test_close_fingerprints_share_a_key(count):
     masks = simhash._keys(count, 4)
