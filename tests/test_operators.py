@@ -145,6 +145,17 @@ def test_near_duplicate_groups_on_the_feed(spark, sf001):
     assert groups and all(r["group_size"] >= 2 and r["group_id"] <= r["codigoPdm"] for r in groups)
 
 
+def test_class_suggestion_considers_classes_without_a_shared_token(spark):
+    from tessera.operators.suggest import predict, train
+
+    known = [("wordy", [f"w{i}" for i in range(1000)]), ("brief", ["bolt"])]
+    labels = [(1, ["w1", "a", "b", "c", "d"]), (2, ["w1"]), (3, ["bolt", "a"]), (4, ["a", "b"])]
+    model = train(spark.createDataFrame(known, "cls string, toks array<string>"), "cls", "toks")
+    out = predict(spark.createDataFrame(labels, "id long, toks array<string>"), "id", "toks", model)
+    found = {r.id: (r.suggested_class, r.shared_tokens) for r in out.collect()}
+    assert found == {1: ("brief", 0), 2: ("wordy", 1), 3: ("brief", 1), 4: ("brief", 0)}
+
+
 def test_class_suggestion_holds_out_accuracy(spark, sf001):
     from tessera.functions.text import code_before_colon
     from tessera.operators.suggest import predict, train
