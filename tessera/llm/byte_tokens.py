@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from functools import cache
 from pathlib import Path
 
@@ -22,7 +23,9 @@ from pyspark.sql import types as T
 
 from tessera.llm import texts
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+# Pieces encoded at a time: each comes back as an object many times its size.
+PIECES = 10_000
 
 # Bytes that stand for themselves; the others are written as the characters from U+0100 on.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -99,9 +102,14 @@ def encode_block(tokenizer, data: np.ndarray, offsets: np.ndarray) -> tuple[np.n
     pieces = pa.Array.from_buffers(
         pa.large_string(), len(borders) - 1, [None, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
     ).dictionary_encode()
-    encoded = [e.ids for e in tokenizer.encode_batch_fast(pieces.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    flat = np.fromiter((i for ids in encoded for i in ids), np.int32, int(sizes.sum()))
+    counts, found = array("q"), array("i")
+    for start in range(0, len(pieces.dictionary), PIECES):
+        some = pieces.dictionary.slice(start, PIECES).to_pylist()
+        for piece in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            ids = piece.ids
+            counts.append(len(ids))
+            found.extend(ids)
+    sizes, flat = np.frombuffer(counts, np.int64), np.frombuffer(found, np.int32)
     which = pieces.indices.to_numpy()
     ends = np.cumsum(sizes[which])
     # the place in flat of every id: the start of its piece's ids, then one by one
