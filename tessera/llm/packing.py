@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import itertools
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -25,6 +26,9 @@ from pyspark.sql import functions as F
 # The split pattern that belongs to the byte-level vocabulary files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space too long for the split pattern, which fails on runs of about a million characters.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 PACK_SCHEMA = (
     "input_ids array<int>, segment_ends array<int>, position_ids array<int>, doc_ids array<long>, doc_offsets array<long>"
 )
@@ -38,7 +42,19 @@ def rank_file_encoder(path: str) -> Callable[[str], list[int]]:
     lines = Path(path).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        ids: list[int] = []
+        start = 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+            # the pattern takes the run as one piece, but leaves its last character to text that follows
+            end = run.end() - (run.end() < len(text))
+            ids += encoding.encode_ordinary(text[start : run.start()])
+            ids += encoding._encode_single_piece(text[run.start() : end])
+            start = end
+        return ids + encoding.encode_ordinary(text[start:]) if start else encoding.encode_ordinary(text)
+
+    return encode
 
 
 class RoomTree:
@@ -137,11 +153,13 @@ def packed(docs: DataFrame, vocabulary: str | None = None, length: int = 2048, e
     """Sequences of ``length`` token ids made from ``doc_id, text`` rows.
 
     ``vocabulary`` is the path of a rank file on every machine, by default the byte-level one in the
-    folder that TOKENIZER_DIR names there. Each text ends with ``end_id``, which also fills the space that stays free. ``segment_ends`` gives where each piece ends,
-    ``position_ids`` starts again at 0 for each piece, and ``doc_ids`` and ``doc_offsets`` say
-    which ids of which document it holds. A null or empty text is one ``end_id``. Documents are
-    packed in groups of about ``group_ids`` ids, which bounds memory; each group holds documents that
-    follow each other in ``docs``.
+    folder that TOKENIZER_DIR names there. Each text ends with ``end_id``, which also fills the space
+    that stays free. ``segment_ends`` gives where each piece ends, ``position_ids`` starts again at 0
+    for each piece, and ``doc_ids`` and ``doc_offsets`` say which ids of which document it holds.
+
+    A null or empty text is one ``end_id``. Very long texts are packed whole, and repeated rows are
+    packed as often as they occur; other columns are not read. Documents are packed in groups of about
+    ``group_ids`` ids, which bounds memory; each group holds documents that follow each other in ``docs``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = rank_file_encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
