@@ -23,8 +23,8 @@ from tessera.llm.runs import whole_runs
 from tessera.llm.steps import release, stored
 
 ANCHOR = 16
-# Suffixes are sorted in blocks of about this many bytes of text.
-SORT_BYTES = 1 << 20
+# Suffixes are sorted in blocks of about this many bytes of text, which fit a processor's cache.
+SORT_BYTES = 1 << 18
 
 
 def anchored(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

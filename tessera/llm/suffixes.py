@@ -29,29 +29,35 @@ def eights(text: np.ndarray) -> np.ndarray:
     return out[: len(text)]
 
 
-def _ranks(order: np.ndarray, *keys: np.ndarray) -> np.ndarray:
-    """Rank by the keys of each row, given the order that sorts them; equal rows share a rank."""
+def _ranks(key: np.ndarray) -> np.ndarray:
+    """The rank of each value; equal values share a rank."""
+    order = np.argsort(key)
     new = np.zeros(len(order), np.int64)
-    for key in keys:
-        new[1:] |= key[order[1:]] != key[order[:-1]]
+    new[1:] = key[order[1:]] != key[order[:-1]]
     out = np.empty(len(order), np.int64)
     out[order] = np.cumsum(new)
     return out
 
 
-def cover_ranks(words: np.ndarray, depth: int) -> np.ndarray:
-    """Ranks of the suffixes at cover positions by at least ``depth`` bytes, 0 elsewhere."""
-    size = len(words)
+def _sixteens(ranks: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Numbers in the order of the sixteen bytes from each position, from the ranks of eight bytes."""
+    later = np.where(at + 8 < len(ranks), ranks[np.minimum(at + 8, len(ranks) - 1)] + 1, 0)
+    return (ranks[at] << 32) | later
+
+
+def cover_ranks(eight: np.ndarray, depth: int) -> np.ndarray:
+    """Ranks of the suffixes at cover positions by at least ``depth`` bytes, 0 elsewhere.
+
+    ``eight`` ranks all positions by their first eight bytes.
+    """
+    size = len(eight)
     at = np.flatnonzero(_IN_COVER[np.arange(size) % PERIOD])
-    second = np.where(at + 8 < size, words[np.minimum(at + 8, size - 1)], 0)
-    own = _ranks(np.lexsort((second, words[at])), words[at], second)
     ranks = np.zeros(size, np.int64)
     known = PERIOD
-    ranks[at] = own + 1
+    ranks[at] = _ranks(_sixteens(eight, at)) + 1
     while known < depth:
         later = np.where(at + known < size, ranks[np.minimum(at + known, size - 1)], 0)
-        both = (ranks[at] << 32) | later
-        ranks[at] = _ranks(np.argsort(both), both) + 1
+        ranks[at] = _ranks((ranks[at] << 32) | later) + 1
         known *= 2
     return ranks
 
@@ -62,10 +68,12 @@ def equal_strings(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np
     Strings are the ``length`` (at least 16) bytes from each start; all lie inside the text.
     """
     words = eights(text)
-    first, second = words[starts], words[starts + 8]
-    order = np.lexsort((second, first))
-    tie = _ranks(order, first, second)[order]
-    ranks = cover_ranks(words, length)
+    eight = _ranks(words)
+    sixteen = _sixteens(eight, starts)
+    order = np.argsort(sixteen)
+    new = np.r_[False, sixteen[order[1:]] != sixteen[order[:-1]]][: len(order)]
+    tie = np.cumsum(new)
+    ranks = cover_ranks(eight, length)
     padded = np.r_[ranks, np.zeros(PERIOD, np.int64)]
     active = np.flatnonzero((np.r_[False, tie[1:] == tie[:-1]]) | np.r_[tie[1:] == tie[:-1], False])
     while len(active):
@@ -79,15 +87,15 @@ def equal_strings(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np
         again = np.lexsort((side, run))
         order[active] = order[active][again]
         side = side[again]
-        new = np.r_[True, (run[1:] != run[:-1]) | (side[1:] != side[:-1])]
+        heads = np.flatnonzero(np.r_[True, (run[1:] != run[:-1]) | (side[1:] != side[:-1])])
+        sizes = np.diff(np.r_[heads, len(run)])
         # positions in the whole order serve as names of the new runs
-        names = active[np.flatnonzero(new)]
-        tie[active] = np.repeat(names, np.diff(np.r_[np.flatnonzero(new), len(run)]))
-        sizes = np.diff(np.r_[np.flatnonzero(new), len(run)])
+        tie[active] = np.repeat(active[heads], sizes)
         active = active[(side != 0) & (np.repeat(sizes, sizes) > 1)]
-    ordered = starts[order]
-    differs = np.zeros(len(ordered), bool)
-    differs[:1] = True
-    for offset in [*range(0, length - 8, 8), length - 8]:
-        differs[1:] |= words[ordered[1:] + offset] != words[ordered[:-1] + offset]
-    return order, np.flatnonzero(differs)
+    # runs that differ in their first sixteen bytes are told apart already
+    same = np.flatnonzero(~new)[1:]
+    one, other = starts[order[same]], starts[order[same - 1]]
+    for offset in [*range(PERIOD, length - 8, 8), length - 8]:
+        new[same] |= words[one + offset] != words[other + offset]
+    new[:1] = True
+    return order, np.flatnonzero(new)
