@@ -32,12 +32,16 @@ from tessera.operators.counts import status_counts
 from tessera.operators.dedupe import dedupe_by_key
 from tessera.operators.flatten import flatten_array
 from tessera.operators.joins import small_side
+from tessera.operators.union import with_columns
 from tessera.schemas import (
     AGG_KEYS,
     CLASS_HEADER,
     DETAIL_PARENTS,
+    ITEM_RECORD,
+    ITEM_REQUIRED_COLUMNS,
     LISTED_CLASSES,
     PDM_HEADER,
+    SILVER_CLASS_COLUMNS,
     SILVER_ITEM_COLUMNS,
     SILVER_PDM_COLUMNS,
 )
@@ -46,27 +50,38 @@ CODE, CLASS_LABEL, GROUP = CLASS_HEADER
 _, PDM_LABEL, CLASS_TEXT = PDM_HEADER
 
 
+def _own(df: DataFrame, required: Sequence[str], silver: Sequence[str]) -> list[str]:
+    """Columns that a feed has of its own; one named like a silver column gives way to it."""
+    taken = {*required, "page_offset", "record_no", *silver}
+    return [c for c in df.columns if c not in taken]
+
+
 def class_silver(bronze: DataFrame) -> DataFrame:
     """Curate class records: one output row per record, repeats kept.
 
     ``codigoClasse`` is the code unchanged; ``descricaoClasse`` the cleaned label. The group
     text is split at its colons into ``codigoGrupo`` (before the first, untrimmed) and
-    ``descricaoGrupo`` (between the first and second, cleaned). One projection, no shuffle.
+    ``descricaoGrupo`` (between the first and second, cleaned). A missing column counts as NULL, and
+    the feed's own columns follow unchanged. One projection, no shuffle.
     """
-    return bronze.select(
+    return with_columns(bronze, CLASS_HEADER).select(
         F.col(CODE).alias("codigoClasse"),
         clean_label(CLASS_LABEL).alias("descricaoClasse"),
         code_before_colon(GROUP).alias("codigoGrupo"),
         clean_label(label_after_colon(GROUP)).alias("descricaoGrupo"),
+        *_own(bronze, CLASS_HEADER, SILVER_CLASS_COLUMNS),
     )
 
 
 def pdm_dedupe(bronze: DataFrame) -> DataFrame:
     """One whole PDM record per raw code, compared exactly as text; NULL codes form one key.
 
-    The survivor is the smallest (label, class text), NULLs last, so runs are repeatable.
+    The survivor is the smallest (label, class text), NULLs last, then by the feed's own columns, so
+    runs are repeatable.
     """
-    return dedupe_by_key(bronze.select(CODE, PDM_LABEL, CLASS_TEXT), [CODE], [PDM_LABEL, CLASS_TEXT])
+    own = _own(bronze, PDM_HEADER, SILVER_PDM_COLUMNS)
+    rows = with_columns(bronze, PDM_HEADER).select(*PDM_HEADER, *own)
+    return dedupe_by_key(rows, [CODE], [PDM_LABEL, CLASS_TEXT, *own])
 
 
 def curate_pdms(deduped: DataFrame) -> DataFrame:
@@ -76,6 +91,7 @@ def curate_pdms(deduped: DataFrame) -> DataFrame:
         F.col(CODE).alias("codigoPdm"),
         clean_label(PDM_LABEL, strip_quotes=True).alias("descricaoPdm"),
         clean_label(label_after_colon(CLASS_TEXT)).alias("descricaoClasse"),
+        *_own(deduped, PDM_HEADER, SILVER_PDM_COLUMNS),
     )
 
 
@@ -89,7 +105,7 @@ def pdm_silver(bronze: DataFrame, classes: DataFrame) -> DataFrame:
     return (
         curate_pdms(pdm_dedupe(bronze))
         .join(small_side(groups), "codigoClasse", "left")
-        .select(*SILVER_PDM_COLUMNS)
+        .select(*SILVER_PDM_COLUMNS, *_own(bronze, PDM_HEADER, SILVER_PDM_COLUMNS))
     )
 
 
@@ -107,8 +123,9 @@ def item_silver(items: DataFrame, classes: DataFrame) -> DataFrame:
 
     The class text, trimmed and read as an integer, must equal the item's class code. One row
     per matching (item, class row) pair. The class table is broadcast behind a size check, so a
-    hot class does not concentrate its items on one reducer.
+    hot class does not concentrate its items on one reducer. A missing column counts as NULL.
     """
+    items = with_columns(items, ITEM_REQUIRED_COLUMNS, ITEM_RECORD)
     dim = classes.select(
         code_as_int("codigoClasse").alias("_class_code"),
         "descricaoClasse", "codigoGrupo", "descricaoGrupo",

@@ -7,11 +7,15 @@ shared working root and return what they wrote, read back.
 
 from __future__ import annotations
 
+import csv
+import io
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera import workspace
 from tessera.operators.quality import check_table, enforce
+from tessera.operators.union import with_columns
 from tessera.schemas import (
     CLASS_FIELDS,
     CLASS_HEADER,
@@ -20,9 +24,9 @@ from tessera.schemas import (
     PDM_HEADER,
 )
 from tessera.sources.feeds import read_feed
-from tessera.sources.landing import read_csv_as_landed, read_csv_landing, write_csv_landing
+from tessera.sources.landing import read_csv_as_landed, write_csv_landing
 from tessera.sources.layers import read_layer, write_layer
-from tessera.sources.pages import kept_pages, page_scan, parse_pages
+from tessera.sources.pages import kept_feed, page_scan, parse_pages
 
 _FEEDS = {
     "class": ("class_pages", CLASS_HEADER, CLASS_FIELDS),
@@ -30,51 +34,55 @@ _FEEDS = {
 }
 
 
-def attempt_records(attempts: DataFrame, feed: str) -> DataFrame:
-    """Records of the kept pages of an attempt log of ``feed`` ('class' or 'pdm')."""
-    _, header, _ = _FEEDS[feed]
-    return parse_pages(kept_pages(attempts), header)
-
-
-def feed_records(spark: SparkSession, source: str, feed: str) -> DataFrame:
-    """Records of the kept pages of a saved feed, under the feed's header names.
+def feed_records(spark: SparkSession, source: str, feed: str, encoding: str = "UTF-8") -> DataFrame:
+    """Records of the kept pages of a saved feed ('class' or 'pdm'), under the feed's header names.
 
-    Columns: ``page_offset, record_no`` and the three header names.
+    Columns: ``page_offset, record_no``, the three required ones (NULL where the feed lacks one)
+    and those that the feed has of its own.
     """
-    table, _, _ = _FEEDS[feed]
-    return attempt_records(read_feed(spark, source, table), feed)
+    table, header, _ = _FEEDS[feed]
+    kept = kept_feed(read_feed(spark, source, table, encoding))
+    return parse_pages(kept.pages, [*header, *(c for c in kept.columns if c not in header)])
 
 
-def land_attempts(attempts: DataFrame, feed: str, landing: str) -> DataFrame:
-    """Land the kept pages of an attempt log as CSV, one file per page; return the records."""
-    _, header, _ = _FEEDS[feed]
-    records = attempt_records(attempts, feed)
-    write_csv_landing(records, landing, header)
-    return records
+def land_attempts(attempts: DataFrame, landing: str, encoding: str = "UTF-8") -> None:
+    """Land the kept pages of an attempt log as CSV, one file per page, with the columns they came with.
+
+    All files have one header, so that a later page with a new column does not shift another's
+    fields. A page without records is a file with the header only.
+    """
+    spark = attempts.sparkSession
+    kept = kept_feed(attempts)
+    write_csv_landing(parse_pages(kept.pages, kept.columns), landing, kept.columns, encoding=encoding)
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(kept.columns)
+    written = set(workspace.list_names(spark, landing))
+    for folder in (f"page_offset={offset}" for offset in kept.offsets):
+        if folder not in written:
+            workspace.write_text_file(spark, f"{landing}/{folder}/part-00000.csv", line.getvalue(), encoding=encoding)
 
 
-def land_feed(spark: SparkSession, source: str, feed: str, landing: str) -> DataFrame:
-    """Land a saved feed's kept pages as CSV, one file per page, and return the records."""
-    table, _, _ = _FEEDS[feed]
-    return land_attempts(read_feed(spark, source, table), feed, landing)
+def land_feed(spark: SparkSession, source: str, feed: str, landing: str, encoding: str = "UTF-8") -> None:
+    """Land a saved feed's kept pages as CSV, one file per page."""
+    land_attempts(read_feed(spark, source, _FEEDS[feed][0], encoding), landing, encoding)
 
 
-def read_landed_feed(spark: SparkSession, feed: str, landing: str) -> DataFrame:
-    """The landed records of a feed, read back with its header (page_offset dropped)."""
-    _, header, _ = _FEEDS[feed]
-    return read_csv_landing(spark, landing, header).select(*header)
+def read_landed_feed(spark: SparkSession, landing: str, encoding: str = "UTF-8") -> DataFrame:
+    """The landed records of a feed with all columns it came with (page_offset dropped)."""
+    return read_csv_as_landed(spark, landing, encoding).drop("page_offset")
 
 
 def read_landed_records(spark: SparkSession, feed: str, landing: str) -> DataFrame:
     """The landed records of a feed with their page and position: ``page_offset, record_no``
-    and the header columns.
+    and the required columns.
 
     Each page is one file, written in record order and read in file order, so a record's
     position is its rank in read order within its page (a window over one page, at most one
     page size of rows).
     """
     _, header, _ = _FEEDS[feed]
-    landed = read_csv_landing(spark, landing, header).withColumn("_pos", F.monotonically_increasing_id())
+    landed = with_columns(read_csv_as_landed(spark, landing), header)
+    landed = landed.withColumn("_pos", F.monotonically_increasing_id())
     w = Window.partitionBy("page_offset").orderBy("_pos")
     return landed.select(
         F.col("page_offset").cast("bigint").alias("page_offset"),
@@ -118,7 +126,7 @@ def _check_landed(spark: SparkSession, source: str, feed: str, dataset: str) ->
     _, header, _ = _FEEDS[feed]
     landing = f"{workspace.new_run_dir(spark, feed + '_check')}/landing"
     land_feed(spark, source, feed, landing)
-    landed = read_csv_as_landed(spark, landing).drop("page_offset")
+    landed = read_landed_feed(spark, landing)
     return check_table(landed, dataset, header, not_null=[header[0]])
 
 
@@ -160,8 +168,8 @@ def _bronze_job(spark: SparkSession, source: str, feed: str) -> DataFrame:
     _, header, fields = _FEEDS[feed]
     run = workspace.new_run_dir(spark, feed + "_bronze")
     land_feed(spark, source, feed, f"{run}/landing")
-    write_layer(read_landed_feed(spark, feed, f"{run}/landing"), f"{run}/bronze")
-    bronze = read_layer(spark, f"{run}/bronze")
+    write_layer(read_landed_feed(spark, f"{run}/landing"), f"{run}/bronze")
+    bronze = with_columns(read_layer(spark, f"{run}/bronze"), header)
     return bronze.select(*[F.col(h).alias(f) for h, f in zip(header, fields)])
 
 

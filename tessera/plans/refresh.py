@@ -37,11 +37,7 @@ from tessera.sources.export import export_reports
 from tessera.sources.feeds import read_feed
 from tessera.sources.fetch import Transport, fetch_keys, fetch_pages
 from tessera.sources.items import fetch_status, keyed_records, landed_from_log
-from tessera.sources.landing import (
-    read_csv_as_landed,
-    read_parquet_landing,
-    write_parquet_landing,
-)
+from tessera.sources.landing import read_parquet_landing, write_parquet_landing
 from tessera.sources.layers import read_layer, write_layer
 
 @dataclass
@@ -99,6 +95,7 @@ def refresh(
     resume: bool = True,
     until: str | None = None,
     live: LiveSources | None = None,
+    encoding: str = "UTF-8",
 ) -> DataFrame:
     """Run (or resume) a full refresh from the saved feeds in ``source`` into ``target``.
 
@@ -108,7 +105,9 @@ def refresh(
 
     Returns the gold aggregate of the run. ``until`` stops after the named step (a partial
     run, which a later call resumes). In ``enforce_checks`` mode a failed landing check stops
-    the run once the report is written.
+    the run once the report is written. ``encoding`` is that of the saved page bodies and of the
+    landed CSV files of both paged feeds. Columns that a feed has of its own reach its bronze table and,
+    for classes and PDMs, the silver one; a run may bring other columns than the one before.
     """
     run = _Run(spark, target, resume)
     P = run.path
@@ -121,26 +120,28 @@ def refresh(
 
     def land(feed: str, folder: str):
         if live is None:
-            return lambda: land_feed(spark, source, feed, P("landing", folder))
+            return lambda: land_feed(spark, source, feed, P("landing", folder), encoding)
 
         def fetch_and_land():
             url = live.class_url if feed == "class" else live.pdm_url
             log = fetch_pages(spark, url, live.transport, max_attempts=live.max_attempts, backoff=live.backoff)
             write_layer(log, P("raw", folder), replace_schema=True)
-            land_attempts(read_layer(spark, P("raw", folder)), feed, P("landing", folder))
+            land_attempts(read_layer(spark, P("raw", folder)), P("landing", folder), encoding)
         return fetch_and_land
 
-    def check(feed: str, folder: str, dataset: str, header):
+    def check(folder: str, dataset: str, header):
         def go():
-            landed = read_csv_as_landed(spark, P("landing", folder)).drop("page_offset")
+            landed = read_landed_feed(spark, P("landing", folder), encoding)
             write_layer(check_table(landed, dataset, header, [header[0]]), P("checks", folder))
         return go
 
-    def bronze(feed: str, folder: str):
-        return lambda: write_layer(read_landed_feed(spark, feed, P("landing", folder)), P("bronze", folder))
+    def bronze(folder: str):
+        landed = lambda: read_landed_feed(spark, P("landing", folder), encoding)
+        return lambda: write_layer(landed(), P("bronze", folder), replace_schema=True)
 
     def class_silver():
-        write_layer(catalog.class_silver(read_layer(spark, P("bronze", "classes"))), P("silver", "classes"))
+        silver = catalog.class_silver(read_layer(spark, P("bronze", "classes")))
+        write_layer(silver, P("silver", "classes"), replace_schema=True)
 
     def pdm_silver():
         write_layer(
@@ -174,12 +175,13 @@ def refresh(
         write_layer(check_table(landed, "items", ITEM_REQUIRED_COLUMNS), P("checks", "items"))
 
     def item_bronze():
-        write_layer(read_parquet_landing(spark, P("landing", "items")), P("bronze", "items"))
+        write_layer(read_parquet_landing(spark, P("landing", "items")), P("bronze", "items"), replace_schema=True)
 
     def item_silver():
         write_layer(
             catalog.item_silver(read_layer(spark, P("bronze", "items")), read_layer(spark, P("silver", "classes"))),
             P("silver", "items"),
+            replace_schema=True,
         )
 
     def quality_report():
@@ -194,9 +196,8 @@ def refresh(
         write_layer(catalog.material_agg(read_layer(spark, P("silver", "items"))), P("gold", "material_agg"))
 
     def gold_detail():
-        write_layer(
-            catalog.material_char_detail(read_layer(spark, P("silver", "items"))), P("gold", "material_char_detail")
-        )
+        detail = catalog.material_char_detail(read_layer(spark, P("silver", "items")))
+        write_layer(detail, P("gold", "material_char_detail"), replace_schema=True)
 
     def reports():
         summary = export_reports(
@@ -213,12 +214,12 @@ def refresh(
 
     plan = [
         ("class_landing", land("class", "classes")),
-        ("class_check", check("class", "classes", "classes", CLASS_HEADER)),
-        ("class_bronze", bronze("class", "classes")),
+        ("class_check", check("classes", "classes", CLASS_HEADER)),
+        ("class_bronze", bronze("classes")),
         ("class_silver", class_silver),
         ("pdm_landing", land("pdm", "pdms")),
-        ("pdm_check", check("pdm", "pdms", "pdms", PDM_HEADER)),
-        ("pdm_bronze", bronze("pdm", "pdms")),
+        ("pdm_check", check("pdms", "pdms", PDM_HEADER)),
+        ("pdm_bronze", bronze("pdms")),
         ("pdm_silver", pdm_silver),
         ("item_landing", item_landing),
         ("item_check", item_check),

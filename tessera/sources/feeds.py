@@ -8,6 +8,7 @@ missing and layers keep what is new.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.schemas import ITEM_FETCH, PAGE_ATTEMPT
 
@@ -18,7 +19,13 @@ _SCHEMAS = {
 }
 
 
-def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One saved feed table, by name: class_pages, pdm_pages, item_fetches or item_records."""
+def read_feed(spark: SparkSession, folder: str, name: str, encoding: str = "UTF-8") -> DataFrame:
+    """One saved feed table, by name: class_pages, pdm_pages, item_fetches or item_records.
+
+    ``encoding`` is that of the page bodies, saved as the bytes that the feed sent.
+    """
     reader = spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else spark.read
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    table = reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if _SCHEMAS.get(name) is PAGE_ATTEMPT and encoding.upper() != "UTF-8":
+        return table.withColumn("body", F.decode(F.col("body").cast("binary"), encoding))
+    return table

@@ -11,7 +11,8 @@ chosen body holds fewer than ``page_size`` records; that page is kept and later
 pages of older runs) are ignored. An offset before the end without a successful attempt fails
 the job.
 
-Bodies are RFC 4180 CSV pages. They are parsed on the executors, one page per call of a small
+A feed names its fields in the header line of each page, in any order and with columns of its own;
+fields are found by these names. Bodies are RFC 4180 CSV pages. They are parsed on the executors, one page per call of a small
 Python helper, by ``mapInPandas``: a quoted line break belongs to the value, a doubled quote is
 a quote, and an empty unquoted field is NULL while ``""`` is the empty string.
 """
@@ -21,6 +22,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -46,10 +48,21 @@ def count_records(body: str | None) -> int | None:
 
 
 @F.pandas_udf(T.LongType())
-def _count_records_udf(bodies: pd.Series) -> pd.Series:
+def record_counts(bodies: pd.Series) -> pd.Series:
     return bodies.map(count_records, na_action="ignore").astype("Int64")
 
 
+def _header(body: str) -> list[str]:
+    """The names in a page's header line; a column without a name is called by its place."""
+    first = _parse_body(body)[:1]
+    return [name or f"_c{i}" for i, name in enumerate(first[0])] if first else []
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _header_udf(bodies: pd.Series) -> pd.Series:
+    return bodies.map(_header, na_action="ignore")
+
+
 def chosen_attempts(attempts: DataFrame) -> DataFrame:
     """One row per offset that has a successful attempt: ``page_offset, attempt, body``.
 
@@ -72,22 +85,23 @@ def _counted(attempts: DataFrame) -> DataFrame:
         F.bool_or(F.col("http_status") == 200).alias("succeeded"),
     )
     counted = chosen_attempts(attempts).select(
-        "page_offset", _count_records_udf("body").alias("n_records")
+        "page_offset", record_counts("body").alias("n_records"), _header_udf("body").alias("header")
     )
     return per_offset.join(counted, "page_offset", "left")
 
 
-def _summary(attempts: DataFrame) -> dict[int, int | None]:
-    """Records of the chosen body per offset (None without a successful attempt).
+def _summary(attempts: DataFrame) -> dict[int, tuple[int | None, list[str]]]:
+    """Records and header names of the chosen body per offset (None without a successful attempt).
 
     One small control value: a paged feed has one row per page, so this is bounded by the
     number of pages, and it is collected by a single job.
     """
-    return {r["page_offset"]: r["n_records"] for r in _counted(attempts).select("page_offset", "n_records").collect()}
+    rows = _counted(attempts).select("page_offset", "n_records", "header").collect()
+    return {r["page_offset"]: (r["n_records"], r["header"] or []) for r in rows}
 
 
-def _end(summary: dict[int, int | None], page_size: int) -> int | None:
-    short = [off for off, n in summary.items() if n is not None and n < page_size]
+def _end(summary: dict[int, tuple[int | None, list[str]]], page_size: int) -> int | None:
+    short = [off for off, (n, _) in summary.items() if n is not None and n < page_size]
     return min(short) if short else None
 
 
@@ -110,8 +124,20 @@ def page_scan(attempts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
-def kept_pages(attempts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The chosen bodies of the kept offsets: ``page_offset, attempt, body``.
+@dataclass
+class Feed:
+    """The kept pages of a feed (``page_offset, attempt, body``), their offsets and their columns.
+
+    ``columns`` holds the header names of all kept pages, in the order in which they first come.
+    """
+
+    pages: DataFrame
+    offsets: list[int]
+    columns: list[str]
+
+
+def kept_feed(attempts: DataFrame, page_size: int = PAGE_SIZE) -> Feed:
+    """The chosen bodies of the kept offsets.
 
     Raises ``PageScanError`` when an offset before the end has no successful attempt, or when
     the feed never ends (no short page).
@@ -120,45 +146,43 @@ def kept_pages(attempts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     end = _end(summary, page_size)
     if end is None:
         raise PageScanError("the feed has no short page, so its end is unknown")
-    missing = [off for off in range(0, end + 1, page_size) if summary.get(off) is None]
+    missing = [off for off in range(0, end + 1, page_size) if off not in summary or summary[off][0] is None]
     if missing:
         raise PageScanError(f"pages before the end offset {end} never succeeded: {missing}")
-    return chosen_attempts(attempts).where(F.col("page_offset") <= F.lit(end))
+    kept = sorted(off for off, (n, _) in summary.items() if n is not None and off <= end)
+    columns = list(dict.fromkeys(name for off in kept for name in summary[off][1]))
+    return Feed(chosen_attempts(attempts).where(F.col("page_offset") <= F.lit(end)), kept, columns)
+
+
+def kept_pages(attempts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The chosen bodies of the kept offsets: ``page_offset, attempt, body``."""
+    return kept_feed(attempts, page_size).pages
 
 
-def parse_pages(
-    pages: DataFrame, header: Sequence[str], names: Sequence[str] | None = None
-) -> DataFrame:
-    """Expand page bodies into records: ``page_offset, record_no, <one column per header>``.
+def parse_pages(pages: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("page_offset",)) -> DataFrame:
+    """Expand page bodies into records: the ``keys`` of the page, ``record_no``, and ``columns``.
 
-    ``record_no`` counts records from 1 within a page. Each page's header line must equal
-    ``header``; a page with another header fails the job, as its fields could not be placed.
-    Output columns are named ``names`` (default: the header names).
+    ``record_no`` counts records from 1 within a page. Fields are found by the names in each
+    page's own header; a column that a page lacks is NULL there. A record with more or fewer
+    fields than its header fails the job, as its fields could not be placed.
     """
-    header = tuple(header)
-    names = tuple(names or header)
+    columns, keys = list(columns), list(keys)
     schema = T.StructType(
-        [T.StructField("page_offset", T.LongType()), T.StructField("record_no", T.IntegerType())]
-        + [T.StructField(n, T.StringType()) for n in names]
+        [pages.schema[k] for k in keys]
+        + [T.StructField("record_no", T.IntegerType())]
+        + [T.StructField(n, T.StringType()) for n in columns]
     )
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for offset, body in zip(pdf["page_offset"], pdf["body"]):
-                records = _parse_body(body)
-                if not records:
-                    continue
-                if tuple(records[0]) != header:
-                    raise ValueError(
-                        f"page at offset {offset} has header {records[0]}, expected {list(header)}"
-                    )
-                for i, rec in enumerate(records[1:], start=1):
+            for *key, body in pdf.itertuples(index=False, name=None):
+                header = _header(body)
+                places = [header.index(c) if c in header else None for c in columns]
+                for i, rec in enumerate(_parse_body(body)[1:], start=1):
                     if len(rec) != len(header):
-                        raise ValueError(
-                            f"page at offset {offset}, record {i} has {len(rec)} fields"
-                        )
-                    rows.append((int(offset), i, *rec))
-            yield pd.DataFrame(rows, columns=["page_offset", "record_no", *names])
+                        raise ValueError(f"page {key}, record {i} has {len(rec)} fields, its header {len(header)}")
+                    rows.append((*key, i, *[None if p is None else rec[p] for p in places]))
+            yield pd.DataFrame(rows, columns=schema.names)
 
-    return pages.select("page_offset", "body").mapInPandas(expand, schema)
+    return pages.select(*keys, "body").mapInPandas(expand, schema)

@@ -17,7 +17,7 @@ def shared_root(spark: SparkSession) -> str:
     """Return the shared working folder of the session, setting one only for local sessions."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.startswith("local-cluster") or not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="tessera-")
     if not spark.sparkContext.getCheckpointDir():
@@ -65,7 +65,9 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
-def write_text_file(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> bool:
+def write_text_file(
+    spark: SparkSession, path: str, text: str, overwrite: bool = False, encoding: str = "UTF-8"
+) -> bool:
     """Create a small text file; with ``overwrite`` off, return False if it already exists.
 
     Creation without overwrite is atomic on Hadoop file systems, which makes it usable as a
@@ -79,7 +81,7 @@ def write_text_file(spark: SparkSession, path: str, text: str, overwrite: bool =
             return False
         raise
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(text.encode(encoding)))
     finally:
         out.close()
     return True
