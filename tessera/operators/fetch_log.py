@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import small_side
+from tessera.sources.fetch import NO_ANSWER
 
 
 def utc_date(ts) -> "F.Column":
@@ -64,3 +65,24 @@ def daily_arrivals(fetches: DataFrame, records: DataFrame) -> DataFrame:
     return days.join(first_seen, "day", "left").select(
         "day", "n_requests", "n_records", F.coalesce("n_new_items", F.lit(0)).alias("n_new_items")
     )
+
+
+def key_outcomes(log: DataFrame, n_records: DataFrame) -> DataFrame:
+    """What became of each key of a live fetch: ``codigo_pdm, n_attempts, n_timeouts, request_id, n_records, status``.
+
+    ``log`` is the log of ``fetch_keys`` and ``n_records`` gives the records per ``request_id``. ``status``
+    is ``ok``, ``empty`` for a success without records, and else ``timeout`` or ``error`` by the last attempt.
+    """
+    ok = F.col("http_status") == 200
+    keys = log.groupBy("codigo_pdm").agg(
+        F.count(F.lit(1)).alias("n_attempts"),
+        F.count_if(F.col("http_status") == NO_ANSWER).alias("n_timeouts"),
+        F.max(F.when(ok, F.col("request_id"))).alias("request_id"),
+        F.max_by("http_status", "attempt").alias("last"),
+    )
+    n = F.coalesce("n_records", F.lit(0)).cast("bigint")
+    failed = F.when(F.col("last") == NO_ANSWER, "timeout").otherwise("error")
+    return keys.join(n_records, "request_id", "left").select(
+        "codigo_pdm", "n_attempts", "n_timeouts", "request_id", n.alias("n_records"),
+        F.when(n > 0, "ok").when(F.col("request_id").isNotNull(), "empty").otherwise(failed).alias("status"),
+    )

@@ -33,7 +33,7 @@ TIEBREAK = (
 )
 
 
-def _rank(columns=ITEM_COLUMNS):
+def rank(columns=ITEM_COLUMNS):
     """Order of an item's records. The characteristics decide last, so they only matter, and are
     only read, where they are among the wanted columns."""
     ties = [c for c in TIEBREAK if c != "buscaItemCaracteristica" or c in columns]
@@ -55,7 +55,7 @@ def _pick_current(ranked: DataFrame, columns=ITEM_COLUMNS) -> DataFrame:
     row = F.struct(*[F.col(c) for c in columns])
     return (
         ranked.groupBy("codigoItem")
-        .agg(F.max_by(row, _rank(columns)).alias("_row"))
+        .agg(F.max_by(row, rank(columns)).alias("_row"))
         .select(*[F.col("_row")[c].alias(c) for c in columns])
     )
 

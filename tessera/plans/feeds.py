@@ -40,8 +40,13 @@ def feed_records(spark: SparkSession, source: str, feed: str, encoding: str = "U
     Columns: ``page_offset, record_no``, the three required ones (NULL where the feed lacks one)
     and those that the feed has of its own.
     """
-    table, header, _ = _FEEDS[feed]
-    kept = kept_feed(read_feed(spark, source, table, encoding))
+    return attempt_records(read_feed(spark, source, _FEEDS[feed][0], encoding), feed)
+
+
+def attempt_records(attempts: DataFrame, feed: str) -> DataFrame:
+    """The same from an attempt log of the feed."""
+    header = _FEEDS[feed][1]
+    kept = kept_feed(attempts)
     return parse_pages(kept.pages, [*header, *(c for c in kept.columns if c not in header)])
 
 

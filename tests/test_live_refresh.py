@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import catalog, curation
 from tessera.plans.refresh import LiveSources, refresh
-from tessera.sources.fetch import FileTransport
+from tests.file_transport import FileTransport
 from tessera.sources.feeds import read_feed
 
 

@@ -195,17 +195,18 @@ def test_bucketed_merge_keeps_its_bucket_count_and_is_idempotent(spark, sf001):
     merge_batch(rest, fetches, path, buckets=99)
     assert table_buckets(spark, path) == 5
     whole = current_items(records, fetches)
+    files = read_current(spark, path).inputFiles()
     got = read_current(spark, path).checkpoint()
     assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
     merge_batch(rest, fetches, path)
     again = read_current(spark, path)
+    assert set(again.inputFiles()) == set(files), "merging a batch again writes nothing"
     assert again.exceptAll(whole).count() == 0 and whole.exceptAll(again).count() == 0
 
 
 def test_a_stop_between_two_writes_neither_loses_nor_doubles_items(spark, sf001, tmp_path, monkeypatch):
     from tessera import workspace
     from tessera.sources import current_table
-    from tessera.sources.layers import read_layer
     from tessera.streaming import items
 
     def stop(*args, **kwargs):
@@ -217,18 +218,18 @@ def test_a_stop_between_two_writes_neither_loses_nor_doubles_items(spark, sf001,
     table, counts = f"{tmp_path}/items", f"{tmp_path}/counts"
     monkeypatch.setattr(current_table, "ROWS_PER_BUCKET", 400)
     for number, part in enumerate(parts):
-        for place, name in ((items, "write_layer"), (items, "merge_batch"), (workspace, "write_text_file")):
+        for place, name in ((items, "write_parts"), (items, "write_changes"), (workspace, "write_text_file")):
             before = current_table.read_current(spark, table).count()
             with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
                 m.setattr(place, name, stop)
-                items.apply_batch(part, number, fetches, table, counts)
+                items.apply_batch(part, f"a-{number}", fetches, table, counts)
             assert current_table.read_current(spark, table).count() == before
-        items.apply_batch(part, number, fetches, table, counts)
-        items.apply_batch(part, number, fetches, table, counts)
+        items.apply_batch(part, f"a-{number}", fetches, table, counts)
+        items.apply_batch(part, f"a-{number}", fetches, table, counts)
     whole = current_items(records, fetches)
     got = current_table.read_current(spark, table)
     assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
-    assert read_layer(spark, counts).agg(F.sum("n_items")).first()[0] == whole.count()
+    assert items.read_status_counts(spark, counts).agg(F.sum("n_items")).first()[0] == whole.count()
 
 
 def test_a_table_that_outgrows_its_buckets_gets_more(spark, sf001, tmp_path, monkeypatch):
@@ -245,6 +246,23 @@ def test_a_table_that_outgrows_its_buckets_gets_more(spark, sf001, tmp_path, mon
     assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
 
 
+def test_two_streams_count_every_item_once(spark, sf001, tmp_path, monkeypatch):
+    from tessera.streaming import items
+
+    monkeypatch.setattr(items, "MOST_BATCHES", 2)
+    records = spark.read.parquet(f"{sf001}/item_records.parquet")
+    fetches = spark.read.parquet(f"{sf001}/item_fetches.parquet")
+    for name in ("one", "two"):
+        part = records.where(F.pmod("codigoItem", F.lit(2)) == int(name == "one"))
+        part.repartition(2).write.parquet(f"{tmp_path}/{name}")
+        items.start_current_items(
+            spark, f"{tmp_path}/{name}", fetches, f"{tmp_path}/items", f"{tmp_path}/{name}-progress", f"{tmp_path}/counts", 1
+        ).awaitTermination()
+    counts = {r.codigoPdm: r.n_items for r in items.read_status_counts(spark, f"{tmp_path}/counts").collect()}
+    whole = current_items(records, fetches).groupBy("codigoPdm").count()
+    assert counts == dict(map(tuple, whole.collect()))
+
+
 def test_files_damaged_in_the_middle_are_reported(spark, tmp_path):
     from tessera.sources.landing import read_parquet_landing, skipped_files
 
