@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tessera.llm import texts
 from tessera.llm.steps import release, stored
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 # The bitmap of frequent pairs has 2**SLOT_BITS bits.
 SLOT_BITS = 28
 _WORD = np.ones(256, bool)
