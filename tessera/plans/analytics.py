@@ -164,6 +164,11 @@ def numeric_characteristic_stats(spark: SparkSession, source: str) -> DataFrame:
     return chars.numeric_stats(current(spark, source))
 
 
+def characteristic_unit_normalisation(spark: SparkSession, source: str) -> DataFrame:
+    """Numeric characteristic values in one unit per kind of measure."""
+    return chars.in_common_units(current(spark, source, ("codigoItem", "codigoPdm", chars.ARRAY)))
+
+
 def unit_inconsistency(spark: SparkSession, source: str) -> DataFrame:
     """Characteristics one PDM's current items express in more than one unit."""
     return chars.unit_inconsistency(current(spark, source))
@@ -303,34 +308,67 @@ def pdm_near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _label_tokens(label):
+    return F.array_distinct(F.filter(F.split(norm_label(label), " "), lambda t: t != ""))
+
+
+def _known_codes(spark: SparkSession, source: str) -> DataFrame:
+    """The curated class codes without surrounding spaces: ``known``."""
+    codes = silver_classes(spark, source).select(F.trim("codigoClasse").alias("known"))
+    return codes.where(F.col("known").isNotNull()).distinct()
+
+
+def _labelled_pdms(spark: SparkSession, source: str) -> DataFrame:
+    """``codigoPdm, descricaoPdm, codigoClasse`` as the feed gives them, and the curated class as ``known``."""
+    recs = feed_records(spark, source, "pdm").where(F.col(CODE).isNotNull() & F.col(PDM_LABEL).isNotNull()).select(
+        F.col(CODE).alias("codigoPdm"), F.col(PDM_LABEL).alias("descricaoPdm"),
+        code_before_colon(CLASS_TEXT).alias("codigoClasse"),
+    ).distinct()
+    codes = _known_codes(spark, source)
+    return recs.join(codes, F.trim("codigoClasse") == F.col("known"), "left")
+
+
 def pdm_class_suggestion(spark: SparkSession, source: str) -> DataFrame:
-    """Suggest a class for PDMs whose class is missing or unknown, from labelled PDMs' labels.
+    """Suggest a class for PDMs whose class is missing or unknown.
 
-    Columns: ``codigoPdm, descricaoPdm, codigoClasse`` (as the feed gives it),
-    ``suggested_class, score, shared_tokens``.
+    Columns: ``codigoPdm, descricaoPdm, codigoClasse`` (as the feed gives it), ``suggested_class, score,
+    shared_tokens``. A class code that is only written differently, with spaces around it, is suggested as
+    such, with score 0. Others are learned from the labels of the PDMs with known classes.
     """
-    recs = (
-        feed_records(spark, source, "pdm")
-        .where(F.col(CODE).isNotNull() & F.col(PDM_LABEL).isNotNull())
-        .select(
-            F.col(CODE).alias("codigoPdm"),
-            F.col(PDM_LABEL).alias("descricaoPdm"),
-            code_before_colon(CLASS_TEXT).alias("codigoClasse"),
-        )
-        .distinct()
-        .withColumn("_tokens", F.array_distinct(F.filter(F.split(norm_label("descricaoPdm"), " "), lambda t: t != "")))
-    )
-    known_classes = silver_classes(spark, source).select("codigoClasse").where(
-        F.col("codigoClasse").isNotNull()
-    ).distinct()
-    labelled = recs.join(known_classes, "codigoClasse", "left_semi")
-    unknown = recs.join(known_classes, "codigoClasse", "left_anti")
-    model = train(labelled, "codigoClasse", "_tokens")
+    listed = _labelled_pdms(spark, source).withColumn("_tokens", _label_tokens("descricaoPdm"))
+    exact = silver_classes(spark, source).select("codigoClasse").where("codigoClasse is not null").distinct()
+    unknown = listed.join(exact, "codigoClasse", "left_anti")
+    model = train(listed.where("known is not null"), "known", "_tokens")
     unknown = unknown.withColumn("_doc", F.concat_ws("\u0000", "codigoPdm", "descricaoPdm", F.coalesce("codigoClasse", F.lit(""))))
     pred = predict(unknown.select("_doc", "_tokens"), "_doc", "_tokens", model)
     return unknown.join(pred, "_doc").select(
-        "codigoPdm", "descricaoPdm", "codigoClasse", "suggested_class", "score", "shared_tokens"
+        "codigoPdm", "descricaoPdm", "codigoClasse", F.coalesce("known", "suggested_class").alias("suggested_class"),
+        F.when(F.col("known").isNull(), F.col("score")).otherwise(0.0).alias("score"), "shared_tokens",
+    )
+
+
+def pdm_class_suggestion_eval(spark: SparkSession, source: str) -> DataFrame:
+    """How often the learned suggestion is right, per class and (null class) overall.
+
+    PDMs whose code is an integer divisible by 5 are held out: none of their records is learned from,
+    and their class is suggested from their labels alone. A PDM with several known classes counts for
+    each of them, and overall as right with any.
+    """
+    pdms = _labelled_pdms(spark, source).where("known is not null")
+    pdms = pdms.withColumn("held_out", F.coalesce(code_as_int("codigoPdm") % 5 == 0, F.lit(False))).checkpoint()
+    model = train(pdms.where("not held_out").withColumn("_tokens", _label_tokens("descricaoPdm")), "known", "_tokens")
+    held = pdms.where("held_out").groupBy("codigoPdm").agg(
+        F.concat_ws(" ", F.array_sort(F.collect_set("descricaoPdm"))).alias("_labels"), F.collect_set("known").alias("classes")
+    ).withColumn("_tokens", _label_tokens("_labels"))
+    found = held.join(predict(held, "codigoPdm", "_tokens", model), "codigoPdm").select("classes", "suggested_class").checkpoint()
+    right = F.count_if(F.col("codigoClasse") == F.col("suggested_class"))
+    each = found.withColumn("codigoClasse", F.explode("classes")).groupBy("codigoClasse").agg(
+        F.count(F.lit(1)).alias("n_held_out"), right.alias("n_correct")
     )
+    whole = found.agg(
+        F.count(F.lit(1)).alias("n_held_out"), F.count_if(F.array_contains("classes", F.col("suggested_class"))).alias("n_correct")
+    ).select(F.lit(None).cast("string").alias("codigoClasse"), "*")
+    return each.unionByName(whole).withColumn("accuracy", F.try_divide("n_correct", "n_held_out"))
 
 
 # ---- request log ------------------------------------------------------------------------------

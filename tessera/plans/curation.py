@@ -90,11 +90,10 @@ def item_keyed_ingest(spark: SparkSession, source: str) -> DataFrame:
 
 
 def item_fetch_status(spark: SparkSession, source: str) -> DataFrame:
-    """Ingestion outcome per fetch key: ok, empty, error or missing, with counts."""
+    """Ingestion outcome per fetch key, written as a table: ok, empty, error or missing, with counts."""
     keys = keys_to_fetch(spark, source)
-    return fetch_status(
-        keys, read_feed(spark, source, "item_fetches"), read_feed(spark, source, "item_records")
-    )
+    status = fetch_status(keys, read_feed(spark, source, "item_fetches"), read_feed(spark, source, "item_records"))
+    return _written(status, "item_fetch_status")
 
 
 def item_pending_keys(spark: SparkSession, source: str) -> DataFrame:
