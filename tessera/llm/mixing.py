@@ -63,17 +63,17 @@ def schedule(weights: list, blocks: list[int]) -> Iterator[tuple[int, int]]:
             heappush(waiting, (times_whole(i, done[i]) // whole[i], i))
 
 
-def _numbered(docs: DataFrame, order: str) -> DataFrame:
+def _numbered(docs: DataFrame) -> DataFrame:
     """Add ``_row``, the place of each document in a fixed random order of its source.
 
     Each source is numbered in ``_parts`` parts, and a part starts after the rows of those before it.
     """
-    keyed = docs.withColumn("_mix", F.xxhash64(order)).withColumn("_part", F.pmod("_mix", "_parts"))
+    keyed = docs.withColumn("_mix", F.xxhash64("_order")).withColumn("_part", F.pmod("_mix", "_parts"))
     before = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = keyed.groupBy("_source", "_part").agg(F.count(F.lit(1)).alias("_n")).select(
         "_source", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
     )
-    within = Window.partitionBy("_source", "_part").orderBy("_mix", order)
+    within = Window.partitionBy("_source", "_part").orderBy("_mix", "_order")
     return keyed.withColumn("_at", F.row_number().over(within) - 1).join(
         small_side(offsets), ["_source", "_part"]
     ).withColumn("_row", F.col("_off") + F.col("_at"))
@@ -85,7 +85,9 @@ def mix(docs: DataFrame, weights: Mapping, source: str = "source", order: str =
 
     ``weights`` gives every source of ``docs`` (null counts as one) a positive weight; a source
     without a weight is an error, since its documents would have no place. All documents stay.
-    When a source ends, the others share its part in proportion.
+    When a source ends, the others share its part in proportion. Nulls in other columns, empty and very
+    long texts change nothing; repeated rows have places of their own, and input columns named ``slot`` or
+    ``slot_row`` give way to the results. No documents give no rows.
     """
     session, docs = docs.sparkSession, docs.drop("slot", "slot_row")
     sizes = {r[0]: r[1] for r in docs.groupBy(source).count().collect()}  # one row per weighted source
@@ -108,10 +110,12 @@ def mix(docs: DataFrame, weights: Mapping, source: str = "source", order: str =
         [(s, i, 1 + sizes[s] // PART_ROWS) for i, s in enumerate(names)],
         f"_s {docs.schema[source].dataType.simpleString()}, _source long, _parts long",
     )
-    rows = docs.join(F.broadcast(sources), F.col(source).eqNullSafe(F.col("_s")))
-    rows = _numbered(rows, order).withColumn("_block", F.floor(F.col("_row") / block_rows))
+    # the documents' own columns travel as one, apart from those used here
+    rows = docs.select(F.struct("*").alias("_doc"), F.col(source).alias("_name"), F.col(order).alias("_order"))
+    rows = rows.join(F.broadcast(sources), F.col("_name").eqNullSafe(F.col("_s")))
+    rows = _numbered(rows).withColumn("_block", F.floor(F.col("_row") / block_rows))
     return rows.join(small_side(slots), ["_source", "_block"]).select(
-        *docs.columns, "slot", (F.col("_row") % block_rows).cast("int").alias("slot_row")
+        "_doc.*", "slot", (F.col("_row") % block_rows).cast("int").alias("slot_row")
     )
 
 

@@ -309,3 +309,12 @@ def test_digest_of_nothing_is_defined(spark, docs):
     assert out.count() == 0
     kept = substrings.without_repeats(docs.where("doc_id = 3")).first().kept
     assert hashlib.sha256(kept).hexdigest() == hashlib.sha256(b"").hexdigest() and zlib.crc32(kept) == 0
+
+
+def test_mixing_leaves_columns_of_any_name_alone(spark):
+    names = ["_row", "_part", "_block", "_source", "_s", "_doc", "_name", "_order", "_mix", "_parts", "slot"]
+    docs = spark.createDataFrame([(i, "ab"[i % 2], *[f"{n}{i}" for n in names]) for i in range(20)], ["doc_id", "source", *names])
+    out = mixing.mix(docs, {"a": 1, "b": 2}, block_rows=2)
+    kept = docs.drop("slot")
+    assert out.select(*kept.columns).exceptAll(kept).count() == 0 and out.count() == 20
+    assert out.select("slot", "slot_row").distinct().count() == 20
