@@ -3,6 +3,10 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder with
 the other tables. ``run`` writes every stage's result as Parquet below the shared checkpoint
 folder and reads it back, so a lost executor never costs more than one stage.
+
+Null and empty texts are documents like others: the classifier scores them, and those that stay form one
+group of copies. Repeated rows are copies too, so one of them stays. Ties go to the smaller ``doc_id``.
+Columns that a stage does not know pass through all but the last. No documents give no sequences.
 """
 
 from __future__ import annotations
