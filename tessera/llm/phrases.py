@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tessera.llm import texts
 from tessera.llm.steps import release, stored
 
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 4 << 20
 # The bitmap of frequent pairs has 2**SLOT_BITS bits.
 SLOT_BITS = 28
 _WORD = np.ones(256, bool)
@@ -150,7 +150,7 @@ def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
     bit = F.expr(f"shiftleft(1L, cast(shiftright(pair, {44 - SLOT_BITS}) & 63 as int))")
     found = stored(
         docs.select("lang", "text").mapInArrow(run, "pair long, count long")
-        .groupBy("pair").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+        .repartition("pair").groupBy("pair").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
         .groupBy(F.shiftright(slot, 6).cast("int").alias("at")).agg(F.bit_or(bit).alias("bits"))
     )
     bitmap = np.zeros(1 << (SLOT_BITS - 6), np.uint64)
@@ -175,7 +175,11 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
         for langs, words, index in _shards(batches, longest):
             hashes = _word_hashes(langs, words)
             phrases = index.single()
-            yield _rows(langs, phrases.words[:, :0], phrases.words[:, 0], words, phrases.count)
+            totals = pa.table({"lang": langs, "count": phrases.count}).group_by("lang").aggregate([("count", "sum")])
+            yield pa.record_batch(
+                [totals["lang"].combine_chunks(), pa.repeat("", len(totals)), totals["count_sum"].combine_chunks()],
+                names=["lang", "phrase", "count"],
+            )
             yield _rows(langs, phrases.words, phrases.words[:, 0], words, phrases.count)
             for length in range(2, longest + 1):
                 # words are added on either side in turn
@@ -186,7 +190,8 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
                 yield _rows(langs, phrases.words, phrases.words[:, 0], words, phrases.count)
 
     counts = docs.select("lang", "text").mapInArrow(run, "lang string, phrase string, count long")
-    counts = counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    # shards have summed their own; summing again before the shuffle would take memory for few equal rows
+    counts = counts.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     out = stored(counts.where((F.col("count") >= least) | (F.col("phrase") == "")))
     bitmap.destroy()
     return out
@@ -194,10 +199,7 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
 
 def _rows(langs: pa.Array, phrases: np.ndarray, first: np.ndarray, words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
     own = langs.take(pa.array(first - 1))
-    if phrases.shape[1]:
-        text = pc.binary_join_element_wise(*(words.take(pa.array(w - 1)) for w in phrases.T), " ")
-    else:
-        text = pa.repeat("", len(first))
+    text = pc.binary_join_element_wise(*(words.take(pa.array(w - 1)) for w in phrases.T), " ")
     return pa.record_batch([own, text, pa.array(counts)], names=["lang", "phrase", "count"])
 
 
