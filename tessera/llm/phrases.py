@@ -25,6 +25,8 @@ from tessera.llm import texts
 from tessera.llm.steps import release, stored
 
 SHARD_BYTES = 4 << 20
+# Rows of one Arrow batch on the way back to Spark, which holds each batch outside its heap.
+BATCH_ROWS = 1 << 16
 # The bitmap of frequent pairs has 2**SLOT_BITS bits.
 SLOT_BITS = 28
 _WORD = np.ones(256, bool)
@@ -144,7 +146,7 @@ def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
         for langs, words, index in _shards(batches, 2):
             pairs = index.extended(index.single(), right=True)
             keys = _pair_hashes(_word_hashes(langs, words), *pairs.words.T)
-            yield pa.record_batch([pa.array(keys), pa.array(pairs.count)], names=["pair", "count"])
+            yield from _sliced(pa.record_batch([pa.array(keys), pa.array(pairs.count)], names=["pair", "count"]))
 
     slot = F.shiftright("pair", 44 - SLOT_BITS)
     bit = F.expr(f"shiftleft(1L, cast(shiftright(pair, {44 - SLOT_BITS}) & 63 as int))")
@@ -180,14 +182,14 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
                 [totals["lang"].combine_chunks(), pa.repeat("", len(totals)), totals["count_sum"].combine_chunks()],
                 names=["lang", "phrase", "count"],
             )
-            yield _rows(langs, phrases.words, phrases.words[:, 0], words, phrases.count)
+            yield from _rows(langs, phrases.words, phrases.words[:, 0], words, phrases.count)
             for length in range(2, longest + 1):
                 # words are added on either side in turn
                 right = length % 2 == 0
                 phrases = index.extended(phrases, right)
                 side = phrases.words[:, -2:] if right else phrases.words[:, :2]
                 phrases = phrases.where(allowed(hashes, *side.T))
-                yield _rows(langs, phrases.words, phrases.words[:, 0], words, phrases.count)
+                yield from _rows(langs, phrases.words, phrases.words[:, 0], words, phrases.count)
 
     counts = docs.select("lang", "text").mapInArrow(run, "lang string, phrase string, count long")
     # shards have summed their own; summing again before the shuffle would take memory for few equal rows
@@ -197,10 +199,14 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     return out
 
 
-def _rows(langs: pa.Array, phrases: np.ndarray, first: np.ndarray, words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+def _sliced(batch: pa.RecordBatch):
+    return (batch.slice(at, BATCH_ROWS) for at in range(0, len(batch), BATCH_ROWS))
+
+
+def _rows(langs: pa.Array, phrases: np.ndarray, first: np.ndarray, words: pa.Array, counts: np.ndarray):
     own = langs.take(pa.array(first - 1))
     text = pc.binary_join_element_wise(*(words.take(pa.array(w - 1)) for w in phrases.T), " ")
-    return pa.record_batch([own, text, pa.array(counts)], names=["lang", "phrase", "count"])
+    return _sliced(pa.record_batch([own, text, pa.array(counts)], names=["lang", "phrase", "count"]))
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: int = 50, top: int = 2000) -> DataFrame:
