@@ -159,6 +159,11 @@ def duplicate_item_specs(spark: SparkSession, source: str) -> DataFrame:
     return chars.duplicate_specs(current(spark, source))
 
 
+def item_variant_families(spark: SparkSession, source: str) -> DataFrame:
+    """Current items of one PDM that differ in a single characteristic, such as size."""
+    return chars.variant_families(current(spark, source))
+
+
 def numeric_characteristic_stats(spark: SparkSession, source: str) -> DataFrame:
     """Numeric characteristic values per PDM, name and unit: count, min, max and mean."""
     return chars.numeric_stats(current(spark, source))

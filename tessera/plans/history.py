@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera import workspace
 from tessera.functions.text import clean_label, code_before_colon
 from tessera.operators import trend
 from tessera.plans.catalog import CLASS_TEXT, CODE, PDM_LABEL
 from tessera.schemas import PDM_HEADER
 from tessera.sources.feed_runs import run_pages
 from tessera.sources.feeds import read_feed
-from tessera.sources.pages import parse_pages
+from tessera.sources.layers import read_layer, write_layer
+from tessera.sources.pages import header_names, parse_pages
 
 
 def class_status_trend(spark: SparkSession, source: str) -> DataFrame:
@@ -53,6 +55,61 @@ def pdm_class_changes(spark: SparkSession, source: str) -> DataFrame:
     ).where("class_changed or label_changed")
 
 
+def audit_runs(log: DataFrame) -> DataFrame:
+    """What each run of one feed brought, before it is loaded: one row per ``run_id``.
+
+    Attempts are counted for every run. The header, the records and the codes, also against the complete
+    run before, are only given for complete runs. A code is compared exactly as it is listed.
+    """
+    attempts = log.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_attempts"), F.count_if(~F.col("http_status").eqNullSafe(200)).alias("n_failed")
+    )
+    workspace.shared_root(log.sparkSession)
+    pages = run_pages(log).checkpoint()
+    # runs are few, so their order is found apart from their records
+    order = Window.partitionBy(F.lit(0)).orderBy("started", "run_id")
+    runs = pages.where("page_offset = 0").select(
+        "run_id", header_names("body").alias("header"), F.lag("run_id").over(order).alias("previous_run_id"),
+        F.lead("run_id").over(order).alias("next_run_id"),
+    ).checkpoint()
+    codes = parse_pages(pages, [CODE], ["run_id", "page_offset"]).groupBy("run_id", CODE).agg(F.count(F.lit(1)).alias("n"))
+    # each code counts for its own run, and as known before for the run that follows
+    own = codes.select("run_id", CODE, "n", F.lit(0).alias("before"))
+    before = codes.join(F.broadcast(runs.select("run_id", "next_run_id")), "run_id").where("next_run_id is not null")
+    before = before.select(F.col("next_run_id").alias("run_id"), CODE, F.lit(0).alias("n"), F.lit(1).alias("before"))
+    sides = own.unionByName(before).groupBy("run_id", CODE).agg(F.sum("n").alias("n"), F.max("before").alias("before"))
+    coded = F.col(CODE).isNotNull()
+    counts = sides.groupBy("run_id").agg(
+        F.sum("n").alias("n_records"),
+        F.sum(F.when(coded, 0).otherwise(F.col("n"))).alias("n_null_codes"),
+        F.count_if(coded & (F.col("n") > 0)).alias("n_codes"),
+        F.count_if(coded & (F.col("before") == 0)).alias("n_added"),
+        F.count_if(coded & (F.col("n") == 0)).alias("n_removed"),
+    )
+    found = runs.join(counts, "run_id", "left").withColumn("complete", F.lit(True))
+    whole, later = F.col("complete"), F.col("previous_run_id").isNotNull()
+
+    def count(name, known):
+        # a run whose only page is empty has no codes to count
+        return F.when(known, F.coalesce(name, F.lit(0))).alias(name)
+
+    return attempts.join(found, "run_id", "left").select(
+        "run_id", "n_attempts", "n_failed", F.coalesce("complete", F.lit(False)).alias("complete"), "header",
+        *[count(c, whole) for c in ("n_records", "n_null_codes", "n_codes")], "previous_run_id",
+        *[count(c, later) for c in ("n_added", "n_removed")],
+    )
+
+
+def feed_run_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Write and return the audit of every run of the class and the PDM feed."""
+    log = spark.read.parquet(f"{source}/feed_run_pages.parquet")
+    parts = [audit_runs(log.where(F.col("feed") == feed)).withColumn("feed", F.lit(feed)) for feed in ("class", "pdm")]
+    report = f"{workspace.new_run_dir(spark, 'audit')}/feed_runs"
+    columns = parts[0].columns
+    write_layer(parts[0].unionByName(parts[1]).select("run_id", "feed", *columns[1:-1]), report)
+    return read_layer(spark, report)
+
+
 CLASS_STATUS_TREND_SQL = """
 WITH r AS (
   SELECT i.*, f.requested_at, date_trunc('month', timezone('UTC', dataHoraAtualizacao)) AS m

@@ -59,7 +59,7 @@ def _header(body: str) -> list[str]:
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
-def _header_udf(bodies: pd.Series) -> pd.Series:
+def header_names(bodies: pd.Series) -> pd.Series:
     return bodies.map(_header, na_action="ignore")
 
 
@@ -85,7 +85,7 @@ def _counted(attempts: DataFrame) -> DataFrame:
         F.bool_or(F.col("http_status") == 200).alias("succeeded"),
     )
     counted = chosen_attempts(attempts).select(
-        "page_offset", record_counts("body").alias("n_records"), _header_udf("body").alias("header")
+        "page_offset", record_counts("body").alias("n_records"), header_names("body").alias("header")
     )
     return per_offset.join(counted, "page_offset", "left")
 
