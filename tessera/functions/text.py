@@ -5,9 +5,9 @@ first colon, never trimmed; the label is the text between the first and second c
 anything after a second colon is dropped. Labels are cleaned by trimming U+0020 spaces,
 optionally removing double quotes, and title-casing (only a space starts a word).
 
-All expressions except the two Unicode normalisations are built-in Spark functions and stay
+All expressions except the Unicode normalisations are built-in Spark functions and stay
 inside whole-stage code generation. Unicode normalisation has no Spark built-in, so
-``norm_name`` and ``norm_label`` are Arrow-batched pandas UDFs.
+``norm_name``, ``norm_label`` and the first step of ``words`` are Arrow-batched pandas UDFs.
 """
 
 from __future__ import annotations
@@ -102,3 +102,14 @@ def norm_name(c) -> Column:
 def norm_label(c) -> Column:
     """Like ``norm_name`` but accent-free: NFKD form with combining marks removed."""
     return _norm_label_udf(_col(c))
+
+
+@F.pandas_udf(T.StringType())
+def _compatible_udf(s: pd.Series) -> pd.Series:
+    return s.map(lambda x: unicodedata.normalize("NFKD", x), na_action="ignore")
+
+
+def words(c) -> Column:
+    """The distinct words of a text: runs of letters and digits, in upper case and without accents."""
+    plain = F.upper(F.regexp_replace(_compatible_udf(_col(c)), r"\p{M}+", ""))
+    return F.array_distinct(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)))

@@ -14,6 +14,7 @@ from tessera.functions.text import code_as_int, code_before_colon, norm_label
 from tessera.operators import approx, characteristics as chars, consistency, fetch_log, versions
 from tessera.operators.counts import hierarchy_status_counts
 from tessera.operators.sample import stratified_sample
+from tessera.operators.search import best_matches
 from tessera.operators.components import connected_components
 from tessera.operators.similarity import similar_sets
 from tessera.operators.suggest import predict, train
@@ -184,6 +185,12 @@ def item_description_text(spark: SparkSession, source: str) -> DataFrame:
     return chars.description_text(current(spark, source))
 
 
+def item_text_search(spark: SparkSession, source: str) -> DataFrame:
+    """The ten current items that best fit each label of the PDM feed, searched by all its words."""
+    texts = feed_records(spark, source, "pdm").select(F.col(PDM_LABEL).alias("search_text"))
+    return best_matches(texts, item_description_text(spark, source))
+
+
 def item_char_pivot(spark: SparkSession, source: str) -> DataFrame:
     """One wide row per current item, one column per characteristic name.
 

@@ -186,7 +186,7 @@ def test_variant_families_equal_brute_force(spark, data_dir, folder):
         ])],
         "codigoPdm long, codigoItem long, buscaItemCaracteristica array<struct<ordem:int,caracteristica:string,valor:string,unidade:string>>",
     )
-    items = items.select(made.columns).unionByName(made).checkpoint()
+    items = items.select(made.columns).unionByName(made)
     families = defaultdict(list)
     for r in items.collect():
         elements = [tuple(e)[1:] for e in r.buscaItemCaracteristica or [] if e is not None]
