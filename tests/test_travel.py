@@ -34,3 +34,9 @@ def test_records_are_spread_unsorted_and_once(spark):
     before_shuffle = plan.rsplit("Exchange hashpartitioning(codigoItem", 1)[1]
     assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_versions_share_one_shuffle(spark):
+    history = versions.item_history(_items(spark), _fetches(spark))
+    assert _plan(history).count("Exchange hashpartitioning") == 1
+    assert history.count() == 40
