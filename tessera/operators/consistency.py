@@ -122,13 +122,15 @@ def class_mismatch(items: DataFrame, pdm_records: DataFrame, code: str, class_te
 
 def repeated_records(items: DataFrame) -> DataFrame:
     """Records equal in every column (arrays element by element, NULL equal to NULL) that occur
-    more than once, with their number of copies. A grouping on all columns; partial
-    aggregation collapses copies map-side."""
+    more than once, with their number of copies. The columns that are not returned are compared
+    by their digest, as the characteristics are long."""
+    shown = ("request_id", "codigoItem", "codigoPdm", "dataHoraAtualizacao")
+    others = F.to_json(F.struct(*[c for c in ITEM_COLUMNS if c not in shown]))
     return (
-        items.groupBy(*ITEM_COLUMNS)
+        items.groupBy(*shown, F.unhex(F.sha2(others, 256)).alias("_others"))
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") > 1)
-        .select("request_id", "codigoItem", "codigoPdm", "dataHoraAtualizacao", "n_copies")
+        .select(*shown, "n_copies")
     )
 
 

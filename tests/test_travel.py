@@ -40,3 +40,10 @@ def test_versions_share_one_shuffle(spark):
     history = versions.item_history(_items(spark), _fetches(spark))
     assert _plan(history).count("Exchange hashpartitioning") == 1
     assert history.count() == 40
+
+
+def test_copies_are_compared_by_digest(spark):
+    repeated = consistency.repeated_records(_items(spark))
+    grouping = [line for line in _plan(repeated).splitlines() if "Aggregate(keys" in line]
+    assert grouping and not any("buscaItemCaracteristica" in line for line in grouping)
+    assert {r.codigoItem for r in repeated.collect()} == set(range(0, 40, 4))
