@@ -47,3 +47,10 @@ def test_copies_are_compared_by_digest(spark):
     grouping = [line for line in _plan(repeated).splitlines() if "Aggregate(keys" in line]
     assert grouping and not any("buscaItemCaracteristica" in line for line in grouping)
     assert {r.codigoItem for r in repeated.collect()} == set(range(0, 40, 4))
+
+
+def test_report_shards_are_compressed(spark, tmp_path):
+    rows = spark.range(5000).select(F.array(F.struct(F.lit("BLUE").alias("caracteristica"), F.col("id"))).alias("a"))
+    summary = export_reports(spark, {"r": rows.coalesce(1)}, str(tmp_path), max_rows=3000).first()
+    assert tuple(summary) == ("r", 5000, 2)
+    assert sum(p.stat().st_size for p in tmp_path.glob("r/part-*")) < 5000 * 10
