@@ -1,33 +1,5 @@
 """Intermediate tables of jobs with several steps."""
 
-from __future__ import annotations
+from tessera.steps import release, stored
 
-from pyspark.sql import DataFrame
-
-from tessera import workspace
-
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once and read back from a new table in the shared checkpoint folder.
-
-    Later steps need nothing that an executor holds, so the step's shuffle files go at once.
-    """
-    spark = df.sparkSession
-    path = workspace.new_run_dir(spark, "step")
-    before = spark.conf.get(_CLEANUP, "false")
-    spark.conf.set(_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(_CLEANUP, before)
-    table = spark.read.schema(df.schema).parquet(path)
-    table.stored_at = path
-    return table
-
-
-def release(*tables: DataFrame) -> None:
-    """Delete tables that ``stored`` made and that no later step reads."""
-    for table in tables:
-        workspace.delete_folder(table.sparkSession, table.stored_at)
+__all__ = ["release", "stored"]

@@ -54,3 +54,12 @@ def test_report_shards_are_compressed(spark, tmp_path):
     summary = export_reports(spark, {"r": rows.coalesce(1)}, str(tmp_path), max_rows=3000).first()
     assert tuple(summary) == ("r", 5000, 2)
     assert sum(p.stat().st_size for p in tmp_path.glob("r/part-*")) < 5000 * 10
+
+
+def test_a_merge_keeps_only_the_table(spark, monkeypatch, tmp_path):
+    made = []
+    new_run_dir = workspace.new_run_dir
+    monkeypatch.setattr(workspace, "new_run_dir", lambda s, name: made.append(new_run_dir(s, name)) or made[-1])
+    current_table.merge_batch(_items(spark), _fetches(spark), f"{tmp_path}/t")
+    assert len(made) == 2 and not any(map(os.path.exists, made))
+    assert current_table.read_current(spark, f"{tmp_path}/t").count() == 40
