@@ -63,3 +63,10 @@ def test_a_merge_keeps_only_the_table(spark, monkeypatch, tmp_path):
     current_table.merge_batch(_items(spark), _fetches(spark), f"{tmp_path}/t")
     assert len(made) == 2 and not any(map(os.path.exists, made))
     assert current_table.read_current(spark, f"{tmp_path}/t").count() == 40
+
+
+def test_specs_are_grouped_by_digest(spark):
+    items = _items(spark).distinct()
+    specs, families = chars.duplicate_specs(items), chars.variant_families(items)
+    assert "_e.v" not in _plan(families) and "unhex" in _plan(specs)
+    assert {tuple(r)[2:] for r in specs.where("codigoPdm = 0").collect()} == {(4 * k, 2) for k in range(5)}
