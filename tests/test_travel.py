@@ -70,3 +70,10 @@ def test_specs_are_grouped_by_digest(spark):
     specs, families = chars.duplicate_specs(items), chars.variant_families(items)
     assert "_e.v" not in _plan(families) and "unhex" in _plan(specs)
     assert {tuple(r)[2:] for r in specs.where("codigoPdm = 0").collect()} == {(4 * k, 2) for k in range(5)}
+
+
+def test_pivot_orders_the_elements_once(spark):
+    names = [f"N{i}" for i in range(30)] + ["SIZE"]
+    wide = chars.pivot_values(_items(spark).distinct(), names)
+    assert _plan(wide).count("array_sort") <= 2
+    assert wide.where("codigoItem = 7").first()["SIZE"] == "2"
