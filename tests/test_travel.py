@@ -49,20 +49,14 @@ def test_copies_are_compared_by_digest(spark):
     assert {r.codigoItem for r in repeated.collect()} == set(range(0, 40, 4))
 
 
-def test_report_shards_are_compressed(spark, tmp_path):
-    rows = spark.range(5000).select(F.array(F.struct(F.lit("BLUE").alias("caracteristica"), F.col("id"))).alias("a"))
-    summary = export_reports(spark, {"r": rows.coalesce(1)}, str(tmp_path), max_rows=3000).first()
-    assert tuple(summary) == ("r", 5000, 2)
-    assert sum(p.stat().st_size for p in tmp_path.glob("r/part-*")) < 5000 * 10
-
-
-def test_a_merge_keeps_only_the_table(spark, monkeypatch, tmp_path):
-    made = []
-    new_run_dir = workspace.new_run_dir
-    monkeypatch.setattr(workspace, "new_run_dir", lambda s, name: made.append(new_run_dir(s, name)) or made[-1])
-    current_table.merge_batch(_items(spark), _fetches(spark), f"{tmp_path}/t")
-    assert len(made) == 2 and not any(map(os.path.exists, made))
-    assert current_table.read_current(spark, f"{tmp_path}/t").count() == 40
+def test_values_are_counted_without_copies_of_the_elements(spark):
+    items = _items(spark).distinct()
+    counts = chars.value_counts(items)
+    assert "Expand" not in _plan(counts) and "Expand" not in _plan(chars.catalog_per_pdm(items))
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in counts.collect()}
+    assert got[("COLOUR", "BLUE", None)] == (40, 40, 4) and got[("SIZE", "2", "CM")] == (8, 8, 4)
+    catalog = {tuple(r)[:2]: tuple(r)[2:] for r in chars.catalog_per_pdm(items).collect()}
+    assert catalog[(1, "SIZE")] == (20, 10, 6)
 
 
 def test_specs_are_grouped_by_digest(spark):
@@ -77,3 +71,19 @@ def test_pivot_orders_the_elements_once(spark):
     wide = chars.pivot_values(_items(spark).distinct(), names)
     assert _plan(wide).count("array_sort") <= 2
     assert wide.where("codigoItem = 7").first()["SIZE"] == "2"
+
+
+def test_a_merge_keeps_only_the_table(spark, monkeypatch, tmp_path):
+    made = []
+    new_run_dir = workspace.new_run_dir
+    monkeypatch.setattr(workspace, "new_run_dir", lambda s, name: made.append(new_run_dir(s, name)) or made[-1])
+    current_table.merge_batch(_items(spark), _fetches(spark), f"{tmp_path}/t")
+    assert len(made) == 2 and not any(map(os.path.exists, made))
+    assert current_table.read_current(spark, f"{tmp_path}/t").count() == 40
+
+
+def test_report_shards_are_compressed(spark, tmp_path):
+    rows = spark.range(5000).select(F.array(F.struct(F.lit("BLUE").alias("caracteristica"), F.col("id"))).alias("a"))
+    summary = export_reports(spark, {"r": rows.coalesce(1)}, str(tmp_path), max_rows=3000).first()
+    assert tuple(summary) == ("r", 5000, 2)
+    assert sum(p.stat().st_size for p in tmp_path.glob("r/part-*")) < 5000 * 10
