@@ -36,6 +36,21 @@ def test_records_are_spread_unsorted_and_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_items_with_one_record_are_not_spread(spark):
+    current = versions.current_items(_items(spark), _fetches(spark))
+    alone = _plan(current).split("SortAggregate")[0]
+    assert "LeftAnti" in alone and "Exchange hashpartitioning" not in alone
+    assert sorted(r.codigoItem for r in current.collect()) == list(range(40))
+
+
+def test_rows_are_split_by_items_without_a_shuffle(spark):
+    rows = _items(spark)
+    others, wanted = versions.split_by_marks(rows, rows.where("codigoItem < 8"))
+    assert "hashpartitioning" not in _plan(others) + _plan(wanted)
+    assert {r.codigoItem for r in wanted.collect()} >= set(range(8)) and others.count() + wanted.count() == rows.count()
+    assert others.count() > 0
+
+
 def test_versions_share_one_shuffle(spark):
     history = versions.item_history(_items(spark), _fetches(spark))
     assert _plan(history).count("Exchange hashpartitioning") == 1
