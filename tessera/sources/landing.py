@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera import workspace
+from tessera.sources.layers import COMPRESSION
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -94,7 +95,7 @@ def read_csv_landing(
 
 def write_parquet_landing(records: DataFrame, path: str) -> None:
     """Write records as one Parquet dataset, replacing the folder; nesting is kept as is."""
-    records.write.mode("overwrite").parquet(path)
+    records.write.mode("overwrite").parquet(path, compression=COMPRESSION)
 
 
 def read_parquet_landing(

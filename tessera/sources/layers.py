@@ -29,7 +29,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tessera import workspace
+from tessera.steps import shuffles_dropped
 
+# Old versions stay, so tables are written in the smaller of the codecs that every reader of Parquet knows.
+COMPRESSION = "zstd"
 _COMMITS = "_commits"
 _PART = "_part"
 
@@ -122,7 +125,8 @@ def write_layer(
     if number and not replace_schema:
         _checked(df, path)
     version = _version(number + 1, label)
-    df.write.format(fmt).mode("errorifexists").save(f"{path}/{version}")
+    with shuffles_dropped(spark):
+        df.write.format(fmt).mode("errorifexists").option("compression", COMPRESSION).save(f"{path}/{version}")
     _commit(spark, path, number + 1, version, [version])
 
 
@@ -141,6 +145,8 @@ def write_parts(df: DataFrame, path: str, part: Column, replace: Iterable[str] =
     else:
         df.limit(0).coalesce(1).write.parquet(f"{path}/{version}-schema")
         folders = [f"{version}-schema"]
-    df.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(f"{path}/{version}")
+    spread = df.withColumn(_PART, part).hint("rebalance", _PART)
+    with shuffles_dropped(spark):
+        spread.write.partitionBy(_PART).parquet(f"{path}/{version}", compression=COMPRESSION)
     written = [n for n in workspace.list_names(spark, f"{path}/{version}") if n.startswith(f"{_PART}=")]
     _commit(spark, path, number + 1, version, folders + [f"{version}/{n}" for n in written])

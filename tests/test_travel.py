@@ -9,6 +9,8 @@ from tessera.operators import characteristics as chars, consistency, versions
 from tessera.schemas import ITEM_FETCH, ITEM_RECORD
 from tessera.sources import current_table
 from tessera.sources.export import export_reports
+from tessera.sources.landing import write_parquet_landing
+from tessera.sources.layers import write_layer
 
 
 def _items(spark, n=40):
@@ -51,6 +53,13 @@ def test_rows_are_split_by_items_without_a_shuffle(spark):
     assert others.count() > 0
 
 
+def test_layers_and_landings_are_stored_small(spark, tmp_path):
+    write_layer(_items(spark), f"{tmp_path}/layer")
+    write_parquet_landing(_items(spark), f"{tmp_path}/landing")
+    files = workspace.list_files(spark, f"{tmp_path}/layer") + workspace.list_files(spark, f"{tmp_path}/landing")
+    assert all(f.endswith(".zstd.parquet") for f in files if f.endswith(".parquet"))
+
+
 def test_versions_share_one_shuffle(spark):
     history = versions.item_history(_items(spark), _fetches(spark))
     assert _plan(history).count("Exchange hashpartitioning") == 1
