@@ -53,6 +53,16 @@ def test_rows_are_split_by_items_without_a_shuffle(spark):
     assert others.count() > 0
 
 
+def test_merges_spread_no_stored_row_that_stays(spark, tmp_path):
+    rows = _items(spark).distinct()
+    current_table.merge_batch(rows, _fetches(spark), f"{tmp_path}/t", 2)
+    newer = rows.where("codigoItem < 4").withColumn("nomePdm", F.lit("VALVE"))
+    changed = current_table.changes(newer.unionByName(rows.where("codigoItem = 9")), _fetches(spark), f"{tmp_path}/t")
+    assert {r.codigoItem for r in changed.new.collect()} == {r.codigoItem for r in changed.old.collect()} == {0, 1, 2, 3}
+    # the stored copy of an item that is sent again unchanged is no step of the merge
+    assert changed.steps[0].count() == 4
+
+
 def test_layers_and_landings_are_stored_small(spark, tmp_path):
     write_layer(_items(spark), f"{tmp_path}/layer")
     write_parquet_landing(_items(spark), f"{tmp_path}/landing")
