@@ -15,7 +15,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import suffixes, texts
@@ -180,15 +180,10 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     which tells rows with one id apart. Documents without such strings are left out.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    anchors = _anchors(docs, length)
-    shared = stored(
-        anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
-    )
-    hits = stored(
-        _anchors(docs, length).join(shared.hint("shuffle_hash"), "anchor", "left_semi")
-        .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    )
-    release(shared)
+    # anchors are found and spread once; most occur in one document, so counting them first saves nothing
+    bucket = Window.partitionBy("anchor")
+    anchors = _anchors(docs, length).select("*", F.min("doc_id").over(bucket).alias("a"), F.max("doc_id").over(bucket).alias("b"))
+    hits = stored(anchors.where("a < b").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
     named = docs.withColumn("same", F.xxhash64("text"))
     pieces = stored(_pieces(named.join(hits, "doc_id"), length))
     release(hits)

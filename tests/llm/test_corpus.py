@@ -74,6 +74,13 @@ def test_repeated_substrings_go_from_later_documents(docs, rows):
         assert (row.n_bytes, row.n_removed) == (len(text), gone.sum())
 
 
+def test_repeated_substrings_are_looked_up_in_one_pass(docs, monkeypatch):
+    passes, anchors = [], substrings._anchors
+    monkeypatch.setattr(substrings, "_anchors", lambda *args: passes.append(args) or anchors(*args))
+    assert substrings.repeated_spans(docs.where("doc_id < 2")).first().doc_id == 1
+    assert len(passes) == 1
+
+
 def test_fingerprints_and_groups(docs, rows):
     def brute(text):
         w = words(text)
