@@ -1,11 +1,13 @@
 """What the catalogue jobs shuffle and store: long texts travel once, or as digests."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from tessera import workspace
 from tessera.operators import characteristics as chars, consistency, versions
+from tessera.plans import analytics
 from tessera.schemas import ITEM_FETCH, ITEM_RECORD
 from tessera.sources import current_table
 from tessera.sources.export import export_reports
@@ -121,3 +123,14 @@ def test_report_shards_are_compressed(spark, tmp_path):
     summary = export_reports(spark, {"r": rows.coalesce(1)}, str(tmp_path), max_rows=3000).first()
     assert tuple(summary) == ("r", 5000, 2)
     assert sum(p.stat().st_size for p in tmp_path.glob("r/part-*")) < 5000 * 10
+
+
+def test_status_changes_spread_only_items_with_several_records(spark, tmp_path):
+    old = _items(spark).distinct()
+    newer = old.where("codigoItem < 4").withColumn("statusItem", F.lit(False)).withColumn("request_id", F.lit(9).cast("long"))
+    old.unionByName(newer).write.parquet(f"{tmp_path}/item_records.parquet")
+    requests = [(i, 1, 1, dt.datetime(2026, 1, 1 + i), 200, None) for i in (0, 1, 2, 9)]
+    spark.createDataFrame(requests, ITEM_FETCH).write.parquet(f"{tmp_path}/item_fetches.parquet")
+    changes = analytics.item_status_changes(spark, str(tmp_path))
+    assert "LeftSemi" in _plan(changes).split("Exchange hashpartitioning(codigoItem")[1]
+    assert sorted(tuple(r)[:4] for r in changes.collect()) == [(i, 2, True, False) for i in range(4)]
