@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tessera import workspace
@@ -134,3 +135,33 @@ def test_status_changes_spread_only_items_with_several_records(spark, tmp_path):
     changes = analytics.item_status_changes(spark, str(tmp_path))
     assert "LeftSemi" in _plan(changes).split("Exchange hashpartitioning(codigoItem")[1]
     assert sorted(tuple(r)[:4] for r in changes.collect()) == [(i, 2, True, False) for i in range(4)]
+
+
+def _shuffled_rows(spark, monkeypatch, write):
+    """Runs ``write`` and returns the plans of the tables that it stored in parts."""
+    plans = []
+    parquet = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, path, *a, **k: plans.append(_plan(w._df)) or parquet(w, path, *a, **k))
+    write()
+    return [p for p in plans if "_part" in p]
+
+
+def test_stored_rows_that_stay_are_written_where_they_are_read(spark, monkeypatch, tmp_path):
+    rows, path = _items(spark).distinct(), f"{tmp_path}/t"
+    current_table.merge_batch(rows, _fetches(spark), path, 2)
+    newer = rows.where("codigoItem < 4").withColumn("nomePdm", F.lit("VALVE"))
+    newer = newer.withColumn("dataHoraAtualizacao", F.lit(dt.datetime(2026, 1, 1)))
+    (plan,) = _shuffled_rows(spark, monkeypatch, lambda: current_table.merge_batch(newer, _fetches(spark), path))
+    stay = plan.split("LeftAnti")[0]
+    assert "Union" in stay and "Exchange" not in stay
+    names = {r.codigoItem: r.nomePdm for r in current_table.read_current(spark, path).collect()}
+    assert names == {i: "VALVE" if i < 4 else "TUBE" for i in range(40)}
+
+
+def test_buckets_are_gathered_again_when_in_many_files(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(current_table, "MOST_FILES", 2)
+    rows, path = _items(spark).distinct(), f"{tmp_path}/t"
+    for i in range(6):
+        current_table.merge_batch(rows.where(F.col("codigoItem") % 6 == i), _fetches(spark), path, 1)
+        assert len(current_table.read_current(spark, path).inputFiles()) <= 4
+    assert current_table.read_current(spark, path).count() == 40
