@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import code_as_int
 from tessera.plans import catalog
 from tessera.sources.layers import has_batch, layer_exists, read_layer, write_layer, write_parts
+from tessera.steps import read_in_small_tasks
 
 
 def _codes(df: DataFrame, code) -> set[str]:
@@ -51,8 +52,9 @@ def update(root: str, name: str, records: DataFrame, classes: DataFrame) -> Data
         write_parts(records, bronze, part, label=name)
     if not has_batch(spark, silver, name):
         added = records.where(~F.col("codigoClasse").isin(*changed)) if changed else records
-        rebuilt = read_layer(spark, bronze, parts=changed)
-        write_parts(catalog.item_silver(added.unionByName(rebuilt), classes), silver, part, changed, name)
+        rebuilt = catalog.item_silver(read_layer(spark, bronze, parts=changed), classes)
+        with read_in_small_tasks(spark):
+            write_parts(catalog.item_silver(added, classes), silver, part, changed, name, lying=rebuilt)
     if not has_batch(spark, gold, name):
         touched = changed | _codes(records, "codigoClasse")
         write_parts(catalog.material_agg(read_layer(spark, silver, parts=touched)), gold, part, touched, name)
