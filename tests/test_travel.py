@@ -14,6 +14,7 @@ from tessera.sources import current_table
 from tessera.sources.export import export_reports
 from tessera.sources.landing import write_parquet_landing
 from tessera.sources.layers import write_layer
+from tessera.streaming.items import start_current_items
 
 
 def _items(spark, n=40):
@@ -165,3 +166,18 @@ def test_buckets_are_gathered_again_when_in_many_files(spark, monkeypatch, tmp_p
         current_table.merge_batch(rows.where(F.col("codigoItem") % 6 == i), _fetches(spark), path, 1)
         assert len(current_table.read_current(spark, path).inputFiles()) <= 4
     assert current_table.read_current(spark, path).count() == 40
+
+
+def test_a_stream_keeps_the_last_two_versions_that_it_wrote(spark, tmp_path):
+    """Five files, each with newer records of all items; the first version is another job's."""
+    rows, table = _items(spark).distinct(), f"{tmp_path}/t"
+    current_table.merge_batch(rows, _fetches(spark), table, 1)
+    for i in range(5):
+        newer = rows.withColumn("dataHoraAtualizacao", F.lit(dt.datetime(2026, 1, 1 + i))).withColumn("nomePdm", F.lit(str(i)))
+        newer.coalesce(1).write.mode("append").parquet(f"{tmp_path}/records")
+    start_current_items(
+        spark, f"{tmp_path}/records", _fetches(spark), table, f"{tmp_path}/checkpoint", files_per_batch=1
+    ).awaitTermination()
+    versions = sorted({int(f.parts[-3][1:21]) for f in (tmp_path / "t").glob("v*/_part=*/*.parquet")})
+    assert versions == [1, 5, 6]
+    assert {r.nomePdm for r in current_table.read_current(spark, table).collect()} == {"4"}
