@@ -96,6 +96,7 @@ def refresh(
     until: str | None = None,
     live: LiveSources | None = None,
     encoding: str = "UTF-8",
+    item_source: str | None = None,
 ) -> DataFrame:
     """Run (or resume) a full refresh from the saved feeds in ``source`` into ``target``.
 
@@ -108,6 +109,7 @@ def refresh(
     the run once the report is written. ``encoding`` is that of the saved page bodies and of the
     landed CSV files of both paged feeds. Columns that a feed has of its own reach its bronze table and,
     for classes and PDMs, the silver one; a run may bring other columns than the one before.
+    ``item_source`` is the folder of the saved item feeds when it is not that of the pages.
     """
     run = _Run(spark, target, resume)
     P = run.path
@@ -153,8 +155,8 @@ def refresh(
     def item_landing():
         keys = catalog.fetch_keys(read_layer(spark, P("silver", "pdms")))
         if live is None:
-            fetches = read_feed(spark, source, "item_fetches")
-            records = read_feed(spark, source, "item_records")
+            fetches = read_feed(spark, item_source or source, "item_fetches")
+            records = read_feed(spark, item_source or source, "item_records")
         else:
             log = fetch_keys(
                 keys, live.item_url, live.transport, live.concurrency, live.max_attempts, live.backoff

@@ -108,3 +108,11 @@ def test_refresh_with_own_columns_and_encoding(spark, sf001, tmp_path):
     assert "origem" in read_layer(spark, f"{target}/bronze/items").columns
     landed = next((tmp_path / "target/landing/classes").glob("*/*.csv")).read_bytes()
     assert landed.decode("ISO-8859-1").startswith("Nota,Código,Grupo\né,")
+
+
+def test_refresh_of_items_saved_apart_from_the_pages(spark, sf001, tmp_path):
+    for name in ("class_pages", "pdm_pages"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tmp_path}/pages/{name}.parquet")
+    apart = refresh.refresh(spark, f"{tmp_path}/pages", f"{tmp_path}/target", item_source=sf001, until="gold_aggregate")
+    whole = refresh.full_refresh(spark, sf001)
+    assert apart.count() == whole.count() > 0 and apart.exceptAll(whole).count() == 0
